@@ -30,3 +30,20 @@ def latest_per_key(df: DataFrame, keys: list[str], value: str, ts: str) -> DataF
     return df.groupBy(*keys).agg(
         F.max_by(F.col(value), F.struct(F.col(ts), F.col(value))).alias(value)
     )
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:
+    """Join, broadcasting ``small`` only after checking that it has at most ``max_rows`` rows.
+
+    Reference lists (aliases, lexicons, member lists) are usually tiny, but nothing guarantees it;
+    beyond the limit the join is left to the planner (sort-merge with adaptive skew handling).
+    """
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
+
+
+def with_key_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Adds the mean of ``value`` per ``key`` by aggregate-and-join (no window holding a whole key)."""
+    means = df.groupBy(key).agg(F.avg(value).alias(out))
+    return df.join(means, key)
