@@ -47,3 +47,21 @@ def with_key_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Adds the mean of ``value`` per ``key`` by aggregate-and-join (no window holding a whole key)."""
     means = df.groupBy(key).agg(F.avg(value).alias(out))
     return df.join(means, key)
+
+
+def running_totals(df: DataFrame, order: list, cols: list[str], ascending: bool = True) -> DataFrame:
+    """Adds ``cum_<col>``: sums over all rows up to and including each row in the global order.
+
+    Rows are range-partitioned by the order; each partition sums within itself and adds the totals
+    of the partitions before it (one small row per partition), so no window spans the whole table.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    sort_keys = keys if ascending else [k.desc() for k in keys]
+    ranged = df.repartitionByRange(*sort_keys).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in cols])
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    wo = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(wo), F.lit(0)).alias(f"_off_{c}") for c in cols])
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
