@@ -282,3 +282,35 @@ f AS (SELECT d.doc_id, ln((d0 + 1.0) / (docs + 2)) + coalesce(s0, 0) AS score_0,
       FROM d LEFT JOIN s USING (doc_id), st)
 SELECT doc_id, score_0, score_1, CASE WHEN score_1 > score_0 THEN 1 ELSE 0 END AS prediction FROM f
 """
+
+
+def toxicity_lexicon(spark: SparkSession, folder: str, min_docs: int = 3) -> DataFrame:
+    """A word lexicon learned from labelled documents: smoothed log-odds of a token appearing in
+    non-toxic rather than toxic text (positive = benign).  Tokens in fewer than ``min_docs`` documents
+    are left out."""
+    docs = labelled_docs(spark, folder, "toxic").select(F.col("toxic").cast("int").alias("y"),
+                                                       F.array_distinct("tokens").alias("t"))
+    pres = docs.select("y", F.explode("t").alias("word")).groupBy("word").agg(
+        F.count(F.when(F.col("y") == 1, 1)).alias("tox"), F.count(F.when(F.col("y") == 0, 1)).alias("ok"))
+    n = docs.agg(F.count(F.when(F.col("y") == 1, 1)).alias("T"), F.count(F.when(F.col("y") == 0, 1)).alias("O"))
+    j = pres.where(F.col("tox") + F.col("ok") >= min_docs).crossJoin(F.broadcast(n))
+    score = F.log((F.col("ok") + 1) / (F.col("O") + 2)) - F.log((F.col("tox") + 1) / (F.col("T") + 2))
+    return j.select("word", score.alias("score"))
+
+
+def quality_text_features(docs: DataFrame) -> DataFrame:
+    """Small numeric text features for streaming models: log length, mean token length, share of
+    upper-case letters and share of punctuation."""
+    t = F.col("text")
+    n = F.greatest(F.length(t), F.lit(1))
+    toks = tx.whitespace_tokens(t)
+    return docs.select(
+        "*",
+        F.log1p(F.length(t).cast("double")).alias("f_log_len"),
+        (F.length(F.regexp_replace(t, r"\s+", "")) / F.greatest(F.size(toks), F.lit(1))).alias("f_token_len"),
+        (F.length(F.regexp_replace(t, r"[^\p{Lu}]", "")) / n).alias("f_upper"),
+        (F.length(F.regexp_replace(t, r"[^\p{P}]", "")) / n).alias("f_punct"),
+    )
+
+
+QUALITY_TEXT_FEATURES = ["f_log_len", "f_token_len", "f_upper", "f_punct"]
