@@ -65,3 +65,15 @@ def running_totals(df: DataFrame, order: list, cols: list[str], ascending: bool
     offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(wo), F.lit(0)).alias(f"_off_{c}") for c in cols])
     out = local.join(F.broadcast(offsets), "_pid")
     return out.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (totals, counts) to every row as literals.
+
+    The aggregate is evaluated once and its single row travels in the plan as constants.
+    """
+    rows = one_row.take(2)
+    if len(rows) != 1:
+        raise ValueError("expected exactly one row of scalars")
+    row = rows[0]
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in one_row.schema.fields])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
-from quarry.operators.relational import running_totals
+from quarry.operators.relational import running_totals, with_scalars
 from quarry.session import scratch_path
 from quarry.sources.tables import table
 
@@ -127,13 +127,13 @@ def naive_bayes_toxic(spark: SparkSession, folder: str) -> DataFrame:
     dt = docs.select("doc_id", "c", F.explode("tokens").alias("t")).groupBy("doc_id", "c", "t").agg(
         F.count(F.lit(1)).alias("k")).cache()
     tc = dt.groupBy("t").agg(*[F.sum(F.when(F.col("c") == c, F.col("k")).otherwise(0)).alias(f"n{c}") for c in (0, 1)])
-    stats = docs.agg(F.count(F.lit(1)).alias("docs"),
-                     *[F.count(F.when(F.col("c") == c, 1)).alias(f"d{c}") for c in (0, 1)]).crossJoin(
+    stats = with_scalars(
+        docs.agg(F.count(F.lit(1)).alias("docs"), *[F.count(F.when(F.col("c") == c, 1)).alias(f"d{c}") for c in (0, 1)]),
         tc.agg(F.count(F.lit(1)).alias("V"), F.sum("n0").alias("T0"), F.sum("n1").alias("T1")))
-    theta = tc.crossJoin(F.broadcast(stats)).select(
+    theta = with_scalars(tc, stats).select(
         "t", *[F.log((F.col(f"n{c}") + 1) / (F.col(f"T{c}") + F.col("V"))).alias(f"lt{c}") for c in (0, 1)])
     sums = dt.join(theta, "t").groupBy("doc_id").agg(*[F.sum(F.col("k") * F.col(f"lt{c}")).alias(f"s{c}") for c in (0, 1)])
-    scored = docs.select("doc_id").join(sums, "doc_id", "left").crossJoin(F.broadcast(stats)).select(
+    scored = with_scalars(docs.select("doc_id").join(sums, "doc_id", "left"), stats).select(
         "doc_id", *[(F.log((F.col(f"d{c}") + 1) / (F.col("docs") + 2)) + F.coalesce(F.col(f"s{c}"), F.lit(0.0))).alias(f"score_{c}")
                     for c in (0, 1)])
     return scored.withColumn("prediction", F.when(F.col("score_1") > F.col("score_0"), 1).otherwise(0))
@@ -167,7 +167,7 @@ def select_toxic_terms(spark: SparkSession, folder: str, k: int = 50) -> DataFra
     docs = labelled_docs(spark, folder, "toxic").select("doc_id", F.col("toxic").cast("int").alias("y"), "tokens")
     totals = docs.agg(F.count(F.lit(1)).alias("N"), F.sum("y").alias("Y"))
     pres = docs.select("doc_id", "y", F.explode(F.array_distinct("tokens")).alias("term"))
-    g = pres.groupBy("term").agg(F.sum("y").alias("a"), F.count(F.lit(1)).alias("nt")).crossJoin(F.broadcast(totals))
+    g = with_scalars(pres.groupBy("term").agg(F.sum("y").alias("a"), F.count(F.lit(1)).alias("nt")), totals)
     a = F.col("a")
     b = F.col("nt") - a
     c = F.col("Y") - a
@@ -196,7 +196,7 @@ def length_quality_curve(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("quality") == 1, 1)).alias("p"), F.count(F.when(F.col("quality") != 1, 1)).alias("q"))
     cum = running_totals(per, ["threshold"], ["p", "q"], ascending=False)
     tot = j.agg(F.count(F.when(F.col("quality") == 1, 1)).alias("_pos"), F.count(F.when(F.col("quality") != 1, 1)).alias("_neg"))
-    c = cum.crossJoin(F.broadcast(tot))
+    c = with_scalars(cum, tot)
     tp, fp = F.col("cum_p"), F.col("cum_q")
     ptp, pfp = tp - F.col("p"), fp - F.col("q")
     prec = tp / (tp + fp)
@@ -210,7 +210,7 @@ def length_quality_curve(spark: SparkSession, folder: str) -> DataFrame:
                    F.when(prec + rec > 0, 2 * prec * rec / (prec + rec)).otherwise(0.0).alias("f1"),
                    ((fpr - pfpr) * (tpr + ptpr) / 2).alias("_roc"), ((rec - prev_rec) * (prec + prev_prec) / 2).alias("_pr"))
     areas = pts.agg(F.sum("_roc").alias("auc_roc"), F.sum("_pr").alias("auc_pr"))
-    return pts.drop("_roc", "_pr").crossJoin(F.broadcast(areas))
+    return with_scalars(pts.drop("_roc", "_pr"), areas)
 
 
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +293,7 @@ def toxicity_lexicon(spark: SparkSession, folder: str, min_docs: int = 3) -> Dat
     pres = docs.select("y", F.explode("t").alias("word")).groupBy("word").agg(
         F.count(F.when(F.col("y") == 1, 1)).alias("tox"), F.count(F.when(F.col("y") == 0, 1)).alias("ok"))
     n = docs.agg(F.count(F.when(F.col("y") == 1, 1)).alias("T"), F.count(F.when(F.col("y") == 0, 1)).alias("O"))
-    j = pres.where(F.col("tox") + F.col("ok") >= min_docs).crossJoin(F.broadcast(n))
+    j = with_scalars(pres.where(F.col("tox") + F.col("ok") >= min_docs), n)
     score = F.log((F.col("ok") + 1) / (F.col("O") + 2)) - F.log((F.col("tox") + 1) / (F.col("T") + 2))
     return j.select("word", score.alias("score"))
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import with_scalars
 from quarry.session import scratch_path
 from quarry.sources.tables import table
 
@@ -22,7 +23,7 @@ def adult_members_by_color(spark: SparkSession, folder: str) -> DataFrame:
     kept = _people(spark, folder).where(F.col("age") > 21)
     g = kept.groupBy("favorite_color").agg(F.count(F.lit(1)).alias("n"), F.avg("age").alias("mean_age"))
     total = kept.agg(F.count(F.lit(1)).alias("_all"))
-    return g.crossJoin(total).select("favorite_color", "n", (F.col("n") / F.col("_all")).alias("share"), "mean_age")
+    return with_scalars(g, total).select("favorite_color", "n", (F.col("n") / F.col("_all")).alias("share"), "mean_age")
 
 
 def age_density(spark: SparkSession, folder: str, at=(18.0, 30.0, 45.0, 60.0, 75.0), bandwidth: float = 3.0) -> DataFrame:
@@ -55,7 +56,7 @@ def discretize_ages(spark: SparkSession, folder: str) -> DataFrame:
     pos2 = F.floor((2 * F.col("_n") + 2) / 3)
     cuts = cum.agg(F.min(F.when(F.col("_cum") >= pos1, F.col("age"))).alias("c1"),
                    F.min(F.when(F.col("_cum") >= pos2, F.col("age"))).alias("c2"))
-    j = p.crossJoin(F.broadcast(cuts))
+    j = with_scalars(p, cuts)
     tercile = F.when(F.col("c1") == F.col("c2"), (F.col("age") >= F.col("c1")).cast("int")).otherwise(
         (F.col("age") >= F.col("c1")).cast("int") + (F.col("age") >= F.col("c2")).cast("int"))
     return j.select("person_id", "age", "over_50", F.col("_band").cast("int").alias("band"), tercile.alias("tercile"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import valid_points
 from quarry.operators import clustering as cl
+from quarry.operators.relational import with_scalars
 from quarry.sources.tables import table
 
 EXACT_MERGE_LIMIT = 8192  # largest point set merged exactly; larger sets are first reduced to this many
@@ -395,7 +396,7 @@ def centroid_multiclass_metrics(spark: SparkSession, folder: str) -> DataFrame:
     actual = conf.groupBy("label").agg(F.sum("n").alias("n_true"))
     predicted = conf.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("n_pred"))
     total = conf.agg(F.sum("n").alias("N"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))).alias("correct"))
-    per = actual.join(predicted, "label", "full").join(tp, "label", "left").crossJoin(total).fillna(0, ["tp", "n_true", "n_pred"])
+    per = with_scalars(actual.join(predicted, "label", "full").join(tp, "label", "left"), total).fillna(0, ["tp", "n_true", "n_pred"])
     prec = F.when(F.col("n_pred") > 0, F.col("tp") / F.col("n_pred")).otherwise(0.0)
     rec = F.when(F.col("n_true") > 0, F.col("tp") / F.col("n_true")).otherwise(0.0)
     per = per.select("label", prec.alias("precision"), rec.alias("recall"),
@@ -403,5 +404,5 @@ def centroid_multiclass_metrics(spark: SparkSession, folder: str) -> DataFrame:
                      ((F.col("n_pred") - F.col("tp")) / (F.col("N") - F.col("n_true"))).alias("false_positive_rate"),
                      (F.coalesce("correct", F.lit(0)) / F.col("N")).alias("accuracy"), "n_true", "N")
     wf1 = per.agg((F.sum(F.col("f1") * F.col("n_true")) / F.first("N")).alias("weighted_f1"))
-    return conf.join(per.drop("n_true", "N"), "label").crossJoin(wf1).select(
+    return with_scalars(conf.join(per.drop("n_true", "N"), "label"), wf1).select(
         "label", "prediction", "n", "precision", "recall", "f1", "false_positive_rate", "accuracy", "weighted_f1")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import patterns as pt
+from quarry.operators.relational import with_scalars
 from quarry.sources.files import utc_date
 from quarry.sources.tables import table
 
@@ -115,7 +116,8 @@ def next_basket_metrics(spark: SparkSession, folder: str) -> DataFrame:
         F.avg((F.array_sort("predicted") == F.array_sort("actual")).cast("double")).alias("subset_accuracy"),
         F.sum(F.size("predicted") + F.size("actual") - 2 * inter).alias("_sym"),
         F.sum(inter).alias("_tp"), F.sum(F.size("predicted")).alias("_np"), F.sum(F.size("actual")).alias("_na"),
-    ).crossJoin(labels)
+    )
+    agg = with_scalars(agg, labels)
     p = F.col("_tp") / F.col("_np")
     r = F.col("_tp") / F.col("_na")
     return agg.select(

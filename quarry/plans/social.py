@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
+from quarry.operators.relational import with_scalars
 from quarry.session import scratch_path
 from quarry.sources.tables import table
 
@@ -56,7 +57,7 @@ def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     pairs = e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     per = g.triangle_counts(pairs)
     total = per.agg((F.sum("triangles") / 3).cast("long").alias("total"))
-    return per.crossJoin(total).select(F.col("id").alias("person_id"), F.col("triangles").cast("long"), "total")
+    return with_scalars(per, total).select(F.col("id").alias("person_id"), F.col("triangles").cast("long"), "total")
 
 
 def shortest_paths(spark: SparkSession, folder: str, source: int = 1) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import text as tx
 from quarry.functions.distributions import student_t_two_sided
+from quarry.operators.relational import with_scalars
 from quarry.streaming.runner import batches, file_stream, last_batch, latest_per_key, run_to_folder
 
 BLOCKED_WORDS = ["a", "b", "c"]  # words dropped by the recoverable word count
@@ -48,7 +49,7 @@ def batch_counts(spark: SparkSession, source: str, schema: T.StructType, work: s
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         n = batch.agg(F.count(F.lit(1)).alias("n_events"))
         words = _words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        return words.crossJoin(n)
+        return with_scalars(words, n)
 
     out = run_to_folder(file_stream(spark, source, schema), work, "append", per_batch)
     return batches(spark, out).select("batch_id", "word", "count", "n_events")
