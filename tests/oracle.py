@@ -51,3 +51,30 @@ def compare(spark_df, con, sql: str, digits: int = 6) -> tuple[list, list]:
     got = rows_of(spark_df.select(*cols).collect(), digits)
     want = rows_of(con.execute(sql).fetchall(), digits)
     return got, want
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, v) if isinstance(v, (int, float)) else (2, repr(v)) for v in row)
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if a == "nan" or b == "nan":
+            return a == b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, con, sql: str, rel: float = 1e-6, abs_tol: float = 1e-9) -> int:
+    """Rows equal as multisets; floats compared with a relative tolerance.  Returns the row count."""
+    cols = spark_df.columns
+    got = sorted((tuple(_norm(x, 17) for x in r) for r in spark_df.select(*cols).collect()), key=_key)
+    want = sorted((tuple(_norm(x, 17) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w, rel, abs_tol), f"{g} != {w}"
+    return len(got)
