@@ -30,7 +30,8 @@ def shingle_rows(df: DataFrame, key: str, text: Column, k: int) -> DataFrame:
     k - 1 characters of the next, so every shingle is taken from a short string and a long text is
     spread over many rows.  Duplicates are kept; callers dedupe when they need sets.
     """
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), 0)
+    cut = df.select(F.col(key), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), 0).alias("_pieces"))
+    pieces = F.col("_pieces")
     with_next = F.transform(
         pieces,
         lambda p, i: F.struct(
@@ -38,7 +39,7 @@ def shingle_rows(df: DataFrame, key: str, text: Column, k: int) -> DataFrame:
             F.concat(p, F.coalesce(F.substring(F.get(pieces, i + 1), 1, k - 1), F.lit(""))).alias("s"),
         ),
     )
-    exploded = df.select(F.col(key), F.explode(with_next).alias("_p"))
+    exploded = cut.select(F.col(key), F.explode(with_next).alias("_p"))
     return exploded.select(
         F.col(key),
         F.explode(
