@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 def read_documents(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
     """``(path, text)`` per file under ``root``; path is relative to root, text is the whole file."""
-    df = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("lineSep", "\n")
-        .text(root)
-    )
+    # wholetext must be passed to text() itself: its keyword default would override an option.
+    df = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     prefix = root.rstrip("/") + "/"
     full = F.regexp_replace(F.col("_metadata.file_path"), "^file:", "")
     rel = F.when(full.startswith(prefix), F.expr(f"substring(regexp_replace(_metadata.file_path, '^file:', ''), {len(prefix) + 1})")).otherwise(full)
