@@ -158,3 +158,32 @@ c AS (SELECT id, count(*) AS n FROM (SELECT x AS id FROM t UNION ALL SELECT y FR
 SELECT v.id AS person_id, CAST(coalesce(n, 0) AS BIGINT) AS triangles,
        CAST((SELECT count(*) FROM t) AS BIGINT) AS total FROM v LEFT JOIN c USING (id)
 """
+
+
+def follow_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's role in the follow graph from set operations on follower and followee ids:
+    'both' (intersection), 'follows_only' and 'followed_only' (differences); with distinct
+    out- and in-degrees.  Their union is every id that appears in a follow."""
+    e = _edges(spark, folder)
+    followers = e.select(F.col("src").alias("person_id"))
+    followed = e.select(F.col("dst").alias("person_id"))
+    both = followers.intersect(followed).withColumn("role", F.lit("both"))
+    only_out = followers.subtract(followed).withColumn("role", F.lit("follows_only"))
+    only_in = followed.subtract(followers).withColumn("role", F.lit("followed_only"))
+    roles = both.unionByName(only_out).unionByName(only_in)
+    out_deg = e.groupBy(F.col("src").alias("person_id")).agg(F.count(F.lit(1)).alias("n_follows"))
+    in_deg = e.groupBy(F.col("dst").alias("person_id")).agg(F.count(F.lit(1)).alias("n_followers"))
+    return roles.join(out_deg, "person_id", "left").join(in_deg, "person_id", "left").select(
+        "person_id", "role", F.coalesce("n_follows", F.lit(0)).alias("n_follows"),
+        F.coalesce("n_followers", F.lit(0)).alias("n_followers"))
+
+
+FOLLOW_ROLES_SQL = _EDGES + """
+, o AS (SELECT src AS person_id, count(*) AS n_follows FROM e GROUP BY 1),
+i AS (SELECT dst AS person_id, count(*) AS n_followers FROM e GROUP BY 1)
+SELECT coalesce(o.person_id, i.person_id) AS person_id,
+       CASE WHEN o.person_id IS NOT NULL AND i.person_id IS NOT NULL THEN 'both'
+            WHEN o.person_id IS NOT NULL THEN 'follows_only' ELSE 'followed_only' END AS role,
+       coalesce(n_follows, 0) AS n_follows, coalesce(n_followers, 0) AS n_followers
+FROM o FULL OUTER JOIN i ON o.person_id = i.person_id
+"""

@@ -207,3 +207,11 @@ def test_adult_filter_drops_null_ages(spark, tables):
                             {"person_id": 3, "name": "c", "age": 19, "favorite_color": None, "favorite_numbers": []}])
     rows = members.adult_members_by_color(spark, folder).collect()
     assert [(r["favorite_color"], r["n"], r["share"], r["mean_age"]) for r in rows] == [("red", 1, 1.0, 30.0)]
+
+
+def test_artist_name_variants_fold_accents(spark, tables):
+    folder = tables(artists=[{"artist_id": 1, "artist_name": "Beyoncé"}, {"artist_id": 2, "artist_name": " beyonce\t"},
+                             {"artist_id": 3, "artist_name": "BEYONCE"}, {"artist_id": 4, "artist_name": "Other"},
+                             {"artist_id": 5, "artist_name": None}, {"artist_id": 6, "artist_name": "  "}])
+    rows = music.artist_name_variants(spark, folder).collect()
+    assert [(r["folded_name"], r["ids"], r["n_ids"], r["n_spellings"]) for r in rows] == [("beyonce", [1, 2, 3], 3, 3)]
