@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, keep_round
 
 
 def distinct_edges(follows: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def classic_pagerank(edges: DataFrame, iters: int = 10) -> DataFrame:
     """Un-normalized PageRank where only vertices receiving rank keep one (others drop out)."""
     links = cut_lineage(with_out_degree(edges).repartition("src"))
     ranks = links.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    for _ in range(iters):
+    for i in range(1, iters + 1):
         contrib = links.join(ranks, links.src == ranks.id).select(
             F.col("dst").alias("id"), (F.col("rank") / F.col("outdeg")).alias("c"))
-        ranks = cut_lineage(contrib.groupBy("id").agg((0.15 + 0.85 * F.sum("c")).alias("rank")))
+        ranks = keep_round(contrib.groupBy("id").agg((0.15 + 0.85 * F.sum("c")).alias("rank")), i)
     return ranks
 
 
@@ -40,14 +40,14 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 0.001, max_iter: int =
     """PageRank keeping every vertex: rank = 0.15 + 0.85 * sum of in-contributions, from 1.0,
     until no rank changes by more than ``tol``."""
     links = cut_lineage(with_out_degree(edges))
-    verts = vertices_of(edges)
+    verts = cut_lineage(vertices_of(edges))
     ranks = cut_lineage(verts.withColumn("rank", F.lit(1.0)))
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         contrib = links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("outdeg")).alias("c"))
         new = verts.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", (0.15 + 0.85 * F.coalesce("c", F.lit(0.0))).alias("rank"))
-        new = cut_lineage(new)
+        new = keep_round(new, i)
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
             F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
@@ -63,11 +63,11 @@ def stationary_rank(edges: DataFrame, epsilon: float = 1.0 / 12, max_iter: int =
     n = verts.count()
     ranks = cut_lineage(verts.withColumn("rank", F.lit(1.0 / n)))
     rounds, change = 0, None
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         contrib = links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("outdeg")).alias("c"))
-        new = cut_lineage(verts.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.coalesce("c", F.lit(0.0)).alias("rank")))
+        new = keep_round(verts.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+            "id", F.coalesce("c", F.lit(0.0)).alias("rank")), i)
         change = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
@@ -102,15 +102,15 @@ def connected_components(edges: DataFrame, max_iter: int = 10000) -> DataFrame:
     )
     labels = cut_lineage(vertices_of(edges).withColumn("label", F.col("id")))
     frontier = labels
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         msgs = frontier.join(und, frontier.id == und.src).groupBy(F.col("dst").alias("id")).agg(
             F.min("label").alias("m"))
-        improved = cut_lineage(msgs.join(labels, "id").where(F.col("m") < F.col("label")).select(
-            "id", F.col("m").alias("label")))
+        improved = keep_round(msgs.join(labels, "id").where(F.col("m") < F.col("label")).select(
+            "id", F.col("m").alias("label")), i)
         if improved.isEmpty():
             break
-        labels = cut_lineage(labels.join(improved.withColumnRenamed("label", "nl"), "id", "left").select(
-            "id", F.coalesce("nl", "label").alias("label")))
+        labels = keep_round(labels.join(improved.withColumnRenamed("label", "nl"), "id", "left").select(
+            "id", F.coalesce("nl", "label").alias("label")), i)
         frontier = improved
     return labels
 
@@ -154,18 +154,18 @@ def shortest_paths(edges: DataFrame, source, max_iter: int = 100000) -> DataFram
     best = best.join(vertices_of(edges.select("src", "dst")), "id", "left_semi")
     best = cut_lineage(best)
     frontier = best
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         cand = frontier.join(e, frontier.id == e.src).select(
             F.col("dst").alias("id"), F.struct((F.col("distance") + F.col("w")).alias("distance"),
                                                (F.col("hops") + 1).alias("hops")).alias("c"))
         cand = cand.groupBy("id").agg(F.min("c").alias("c"))
-        improved = cut_lineage(
+        improved = keep_round(
             cand.join(best, "id", "left")
             .where(F.col("distance").isNull() | (F.col("c") < F.struct("distance", "hops")))
-            .select("id", F.col("c.distance").alias("distance"), F.col("c.hops").alias("hops"))
+            .select("id", F.col("c.distance").alias("distance"), F.col("c.hops").alias("hops")), i
         )
         if improved.isEmpty():
             break
-        best = cut_lineage(best.join(improved, "id", "left_anti").unionByName(improved))
+        best = keep_round(best.join(improved, "id", "left_anti").unionByName(improved), i)
         frontier = improved
     return best

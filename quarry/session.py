@@ -58,3 +58,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint (survives executor loss) used between rounds of iterative jobs."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_round(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
+    """Loop state for round ``round_no``: cached, and reliably checkpointed every ``every`` rounds so
+    plans stay short and a lost executor costs at most a few rounds of recomputation."""
+    if round_no % every == 0:
+        return cut_lineage(df)
+    return df.cache()
