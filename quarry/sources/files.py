@@ -64,8 +64,12 @@ def utc_date(ts: str):
 
 
 def write_by_day(df: DataFrame, ts: str, path: str, date_col: str = "view_date") -> None:
-    """Parquet with one folder per UTC day of ``ts``; a rerun overwrites the target."""
-    (df.withColumn(date_col, utc_date(ts)).repartition(date_col)
+    """Parquet with one folder per UTC day of ``ts``; a rerun overwrites the target.
+
+    Rows are range-partitioned by (day, time), so each task writes a contiguous slice of time into few
+    day folders and a busy day is spread over several tasks instead of one.
+    """
+    (df.withColumn(date_col, utc_date(ts)).repartitionByRange(date_col, ts)
      .write.mode("overwrite").partitionBy(date_col).parquet(path))
 
 
