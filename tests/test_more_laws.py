@@ -96,3 +96,41 @@ def test_free_form_clusterings_cover_every_point(spark, sf001):
         assert out.count() == n and out.select("vec_id").distinct().count() == n
     pic = social.power_iteration_clusters(spark, sf001)
     assert pic.count() == pic.select("person_id").distinct().count() > 0
+
+
+def test_logistic_gd_matches_numpy(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from quarry.functions.vectors import valid_points
+    from quarry.sources.tables import table
+
+    pts, _ = valid_points(table(spark, sf001, "embeddings"), "vec_id", "embedding", ["label"])
+    rows = pts.where(F.col("label").isNotNull()).collect()
+    X = np.array([r["x"] for r in rows])
+    y = np.array([1.0 if r["label"] == 0 else -1.0 for r in rows])
+    w = np.zeros(X.shape[1])
+    for _ in range(10):
+        w = w - ((1 / (1 + np.exp(-y * (X @ w))) - 1) * y) @ X
+    got = points.logistic_gd(spark, sf001).orderBy("round").collect()
+    assert len(got) == 10 and np.allclose(got[-1]["weights"], w, rtol=1e-9, atol=1e-9)
+
+
+def test_glm_standard_errors(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from quarry.functions.distributions import student_t_two_sided
+    from quarry.plans import regression
+
+    li = pq.read_table(f"{sf001}/lineitem.parquet").to_pandas().dropna(subset=["l_quantity", "l_discount", "l_tax", "l_extendedprice"])
+    X = np.column_stack([np.ones(len(li)), li["l_quantity"], li["l_discount"], li["l_tax"]])
+    y = li["l_extendedprice"].to_numpy()
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    rss = float(((y - X @ beta) ** 2).sum())
+    sigma2 = rss / (len(y) - 4)
+    se = np.sqrt(np.diag(np.linalg.inv(X.T @ X)) * sigma2)
+    got = {r["term"]: r for r in regression.glm_gaussian(spark, sf001).collect()}
+    for t, b, s in zip(["intercept", "l_quantity", "l_discount", "l_tax"], beta, se):
+        assert math.isclose(got[t]["std_error"], s, rel_tol=1e-6)
+        assert math.isclose(got[t]["t_value"], b / s, rel_tol=1e-6)
+        assert math.isclose(got[t]["p_value"], student_t_two_sided(b / s, len(y) - 4), rel_tol=1e-4, abs_tol=1e-12)
+    assert math.isclose(got["intercept"]["deviance"], rss, rel_tol=1e-9)
