@@ -406,3 +406,26 @@ def centroid_multiclass_metrics(spark: SparkSession, folder: str) -> DataFrame:
     wf1 = per.agg((F.sum(F.col("f1") * F.col("n_true")) / F.first("N")).alias("weighted_f1"))
     return with_scalars(conf.join(per.drop("n_true", "N"), "label"), wf1).select(
         "label", "prediction", "n", "precision", "recall", "f1", "false_positive_rate", "accuracy", "weighted_f1")
+
+
+def column_similarity_sampled(spark: SparkSession, folder: str, threshold: float = 0.1) -> DataFrame:
+    """Cosine similarity of embedding dimensions estimated by DIMSUM sampling (pairs of columns are
+    sampled per row with probability tied to their norms, so work drops for dissimilar columns), next
+    to the exact value from the Gram matrix, with the mean absolute error on every row."""
+    from pyspark.mllib.linalg import Vectors as OldVectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    pts, d = points(spark, folder)
+    G = gram(pts, d)
+    rows = pts.select("x").rdd.map(lambda r: OldVectors.dense(r["x"]))
+    approx = RowMatrix(rows, numCols=d).columnSimilarities(threshold).entries
+    est = spark.createDataFrame(approx.map(lambda e: (int(e.i), int(e.j), float(e.value))), "dim_i int, dim_j int, sampled double")
+    exact_rows = []
+    for i in range(d):
+        for j in range(i + 1, d):
+            den = math.sqrt(G[i, i] * G[j, j])
+            exact_rows.append((i, j, float(G[i, j] / den) if den > 0 else None))
+    exact = spark.createDataFrame(exact_rows, "dim_i int, dim_j int, exact double")
+    j = exact.join(est, ["dim_i", "dim_j"], "left").withColumn("sampled", F.coalesce("sampled", F.lit(0.0)))
+    mae = j.agg(F.avg(F.abs(F.col("exact") - F.col("sampled"))).alias("mean_abs_error"))
+    return with_scalars(j, mae).select("dim_i", "dim_j", "exact", "sampled", "mean_abs_error")

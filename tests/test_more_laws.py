@@ -134,3 +134,11 @@ def test_glm_standard_errors(spark, sf001):
         assert math.isclose(got[t]["t_value"], b / s, rel_tol=1e-6)
         assert math.isclose(got[t]["p_value"], student_t_two_sided(b / s, len(y) - 4), rel_tol=1e-4, abs_tol=1e-12)
     assert math.isclose(got["intercept"]["deviance"], rss, rel_tol=1e-9)
+
+
+def test_sampled_column_similarity_is_close(spark, sf001):
+    rows = points.column_similarity_sampled(spark, sf001).collect()
+    assert len(rows) == 64 * 63 // 2
+    exact = {(r["dim_i"], r["dim_j"]): r["cosine"] for r in points.embedding_column_cosine(spark, sf001).collect()}
+    assert all(math.isclose(r["exact"], exact[(r["dim_i"], r["dim_j"])], abs_tol=1e-12) for r in rows)
+    assert rows[0]["mean_abs_error"] < 0.1
