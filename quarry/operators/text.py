@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import text as tx
 
 CHUNK = 64  # characters per piece when cutting long texts for shingling
 

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_upper_tail, kolmogorov_upper_tail, normal_cdf
+from quarry.functions.distributions import chi2_upper_tail, kolmogorov_upper_tail
 from quarry.operators import sampling
 from quarry.session import scratch_path
 from quarry.sources.files import read_by_day, utc_date, write_by_day

@@ -4,14 +4,13 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
 from quarry.operators import graph as g
 from quarry.operators import patterns as pt
 from quarry.operators import similarity as sim
-from quarry.plans import films, music, points, regression, social, weblog
+from quarry.plans import films, music, points, regression, weblog
 
 T0 = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
 

@@ -6,7 +6,6 @@ import itertools
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import music, points, shop, social
