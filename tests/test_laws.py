@@ -238,3 +238,20 @@ def test_ab_and_ks_statistics(spark, sf001):
     obs = np.bincount((v["viewed_at"].dt.weekday).to_numpy(), minlength=7)
     e = obs.sum() / 7
     assert math.isclose(w["statistic"], float(((obs - e) ** 2 / e).sum()), rel_tol=1e-9)
+
+
+def test_store_loads_are_idempotent_in_any_order(spark, sf001):
+    from quarry.plans.spot_prices import STORE_COLUMNS, ingest_rows, spot_price_ingest
+    from quarry.session import scratch_path
+    from quarry.sources.price_log import read_store
+
+    rows = spark.read.parquet(f"{sf001}/spot_prices.parquet")
+    part = F.pmod(F.xxhash64("source_file"), F.lit(2)) == 0
+    store = scratch_path(spark, "store-test")
+    for chunk in (rows.where(~part), rows.where(part), rows.where(~part), rows):
+        ingest_rows(chunk, store)
+    got = read_store(spark, store).select(*STORE_COLUMNS)
+    want = spot_price_ingest(spark, sf001)
+    assert got.count() == want.count() == got.distinct().count()
+    assert got.exceptAll(want).count() == 0
+    assert got.where(F.col("price").isNull() | F.col("observed_at").isNull()).count() == 0
