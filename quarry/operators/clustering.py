@@ -93,8 +93,24 @@ def cluster_sums(points: DataFrame, centres_by_run: dict[int, np.ndarray]):
 
 
 def sample_distinct(points: DataFrame, id_col: str, k: int, seed: int) -> np.ndarray:
-    """k distinct points chosen by a seeded hash order (a bounded top-k, not a full collect)."""
-    cand = points.dropDuplicates(["x"]).orderBy(F.xxhash64(F.col(id_col), F.lit(seed)), id_col).limit(k)
+    """k distinct points, the first k distinct ones in a seeded hash order of the ids.
+
+    A bounded top-(4k + 16) by hash is usually enough; only when it holds fewer than k distinct
+    vectors are duplicates removed over the whole table.
+    """
+    order = [F.xxhash64(F.col(id_col), F.lit(seed)), F.col(id_col)]
+    top = points.orderBy(*order).limit(4 * k + 16).select("x").collect()
+    chosen, seen = [], set()
+    for r in top:
+        key = tuple(r["x"])
+        if key not in seen:
+            seen.add(key)
+            chosen.append(r["x"])
+        if len(chosen) == k:
+            return np.array(chosen, dtype=float)
+    if len(top) < 4 * k + 16:
+        return np.array(chosen, dtype=float)
+    cand = points.dropDuplicates(["x"]).orderBy(*order).limit(k)
     return np.array([r["x"] for r in cand.collect()], dtype=float)
 
 
