@@ -21,6 +21,8 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session; ``spark.checkpoint.dir`` comes from the environment when it names one, and
+    the library picks a private folder otherwise."""
     work = tempfile.mkdtemp(prefix="quarry-tests-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -29,7 +31,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
         .getOrCreate()
     )
