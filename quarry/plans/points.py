@@ -96,7 +96,38 @@ def agglomerate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Cut the merge tree at k clusters: each point's cluster (its least vec_id) and size."""
+    """Cut the merge tree at k clusters: each point's cluster (its least vec_id) and size.
+
+    Up to EXACT_MERGE_LIMIT points the exact merge sequence is used.  Beyond it the points are first
+    reduced on the executors to that many weighted micro-clusters (a few Lloyd rounds), the weighted
+    centroids are merged down to k, and every point takes the cluster of its micro-cluster; this path
+    is an approximation of the exact cut.
+    """
+    pts, _ = points(spark, folder)
+    n = pts.count()
+    if n <= EXACT_MERGE_LIMIT:
+        return _exact_members(spark, folder, k)
+    centres, _ = cl.lloyd(pts, "vec_id", [EXACT_MERGE_LIMIT], tol=0.0, max_iter=5)[EXACT_MERGE_LIMIT]
+    assigned = cl.assign(pts, "vec_id", centres)
+    counts = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    used = sorted(counts)
+    log = cl.centroid_linkage(centres[used], until=min(k, len(used)), weights=np.array([counts[c] for c in used], float))
+    parent = list(range(2 * len(used)))
+    for _, a, b, c, _, _ in log:
+        parent[a] = parent[b] = c
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    group = spark.createDataFrame([(int(c), int(root(j))) for j, c in enumerate(used)], "cluster int, g int")
+    labelled = assigned.join(F.broadcast(group), "cluster").select("vec_id", "g")
+    stats = labelled.groupBy("g").agg(F.min("vec_id").alias("cluster_id"), F.count(F.lit(1)).alias("size"))
+    return labelled.join(F.broadcast(stats), "g").select("vec_id", "cluster_id", "size")
+
+
+def _exact_members(spark: SparkSession, folder: str, k: int) -> DataFrame:
     log, ids = _merge_log(spark, folder, k)
     n = len(ids)
     parent = list(range(n + len(log)))
