@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from quarry.functions import text as tx
 from quarry.functions.distributions import student_t_two_sided
 from quarry.operators.relational import with_scalars
+from quarry.streaming import windows as sw
 from quarry.streaming.runner import batches, file_stream, last_batch, latest_per_key, run_to_folder
 
 BLOCKED_WORDS = ["a", "b", "c"]  # words dropped by the recoverable word count
@@ -33,14 +34,16 @@ def stream_word_count(spark: SparkSession, source: str, schema: T.StructType, wo
 
 
 def windowed_word_count(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                        size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
+                        size: int = 3600, slide: int = 1800) -> DataFrame:
+    """Word counts in windows of ``size`` seconds every ``slide`` seconds on the received time; the
+    stream counts per (bucket, word) and the final table sums buckets into windows."""
     lines = file_stream(spark, source, schema).where(F.col("text").isNotNull())
-    w = lines.select(F.window("received_at", size, slide).alias("w"),
+    w = lines.select(sw.bucket_start("received_at", size, slide).alias("bucket"),
                      F.explode(tx.space_tokens(F.col("text"))).alias("word"))
-    counts = w.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word").agg(
-        F.count(F.lit(1)).alias("count"))
+    counts = w.groupBy("bucket", "word").agg(F.count(F.lit(1)).alias("count"))
     out = run_to_folder(counts, work, "update")
-    return latest_per_key(spark, out, ["window_start", "window_end", "word"])
+    state = latest_per_key(spark, out, ["bucket", "word"])
+    return sw.roll_up(state, "bucket", ["word"], ["count"], size, slide)
 
 
 def batch_counts(spark: SparkSession, source: str, schema: T.StructType, work: str) -> DataFrame:
@@ -87,27 +90,35 @@ def recoverable_word_count(spark: SparkSession, source: str, schema: T.StructTyp
 
 
 def error_rate_by_zip(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                      size: str = "30 seconds", slide: str = "2 seconds", limit: float = 0.05) -> DataFrame:
+                      size: int = 30, slide: int = 2, limit: float = 0.05) -> DataFrame:
+    """Share of non-200 views per zip code in windows of ``size`` seconds every ``slide`` seconds.
+
+    The stream keeps views and failures per (bucket, zip code), each view counted once; the final
+    table sums buckets into the overlapping windows.
+    """
     views = file_stream(spark, source, schema).where(F.col("zip_code").isNotNull())
-    g = views.groupBy(F.window("viewed_at", size, slide).alias("w"), "zip_code").agg(
-        F.count(F.lit(1)).alias("n_views"), F.avg((F.col("status") != 200).cast("double")).alias("error_rate"))
-    g = g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "zip_code", "n_views", "error_rate")
+    g = views.groupBy(sw.bucket_start("viewed_at", size, slide).alias("bucket"), "zip_code").agg(
+        F.count(F.lit(1)).alias("n_views"), F.count(F.when(F.col("status") != 200, 1)).alias("n_errors"))
     out = run_to_folder(g, work, "update")
-    final = latest_per_key(spark, out, ["window_start", "window_end", "zip_code"])
-    return final.withColumn("flagged", F.col("error_rate") > limit)
+    state = latest_per_key(spark, out, ["bucket", "zip_code"])
+    w = sw.roll_up(state, "bucket", ["zip_code"], ["n_views", "n_errors"], size, slide)
+    rate = F.col("n_errors") / F.col("n_views")
+    return w.select("window_start", "window_end", "zip_code", "n_views", rate.alias("error_rate"),
+                    (rate > limit).alias("flagged"))
 
 
 def active_users(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                 size: str = "15 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Exact distinct users per sliding window: the stream keeps (window, user) counts as state, and
-    the final table counts users per window."""
+                 size: int = 15, slide: int = 2) -> DataFrame:
+    """Exact distinct users per sliding window.  The stream keeps views per (bucket, user); the final
+    table counts each user once per window that holds any of their buckets."""
     views = file_stream(spark, source, schema)
-    g = views.groupBy(F.window("viewed_at", size, slide).alias("w"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    g = g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "n")
+    g = views.groupBy(sw.bucket_start("viewed_at", size, slide).alias("bucket"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
     out = run_to_folder(g, work, "update")
-    state = latest_per_key(spark, out, ["window_start", "window_end", "user_id"])
-    return state.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("n_users"),
-                                                           F.sum("n").cast("long").alias("n_views"))
+    state = latest_per_key(spark, out, ["bucket", "user_id"])
+    per_user = sw.roll_up(state, "bucket", ["user_id"], ["n"], size, slide)
+    return per_user.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n").cast("long").alias("n_views"))
 
 
 def enrich_views(spark: SparkSession, source: str, schema: T.StructType, work: str, people: DataFrame) -> DataFrame:
