@@ -77,3 +77,10 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
         raise ValueError("expected exactly one row of scalars")
     row = rows[0]
     return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in one_row.schema.fields])
+
+
+def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
+    """``(col, out)``: each distinct value of ``col`` numbered 0..n-1 as an int, for estimators such as
+    ALS that need int-range ids whatever the stored ids are."""
+    ids = assign_ids(df.select(col).distinct(), [col], out)
+    return ids.select(col, F.col(out).cast("int").alias(out))
