@@ -115,7 +115,7 @@ FROM k GROUP BY favorite_color
 
 AGE_DENSITY_SQL = """
 SELECT x, avg(exp(-(((x - age) / 3.0) ^ 2) / 2) / (3 * sqrt(2 * pi()))) AS density
-FROM people, (VALUES (18.0), (30.0), (45.0), (60.0), (75.0)) v(x) WHERE age IS NOT NULL GROUP BY x
+FROM people, (VALUES (18.0::DOUBLE), (30.0::DOUBLE), (45.0::DOUBLE), (60.0::DOUBLE), (75.0::DOUBLE)) v(x) WHERE age IS NOT NULL GROUP BY x
 """
 
 DISCRETIZE_AGES_SQL = """
@@ -124,7 +124,7 @@ n AS (SELECT count(*) AS n FROM a),
 s AS (SELECT age, row_number() OVER (ORDER BY age) AS pos FROM a),
 c AS (SELECT (SELECT age FROM s, n WHERE pos = (n.n + 2) // 3) AS c1,
              (SELECT age FROM s, n WHERE pos = (2 * n.n + 2) // 3) AS c2)
-SELECT person_id, age, CASE WHEN age > 50 THEN 1.0 ELSE 0.0 END AS over_50,
+SELECT person_id, age, CASE WHEN age > 50 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS over_50,
        CAST(CASE WHEN age < 18 THEN 0 WHEN age < 30 THEN 1 WHEN age < 50 THEN 2 WHEN age < 70 THEN 3 ELSE 4 END AS INTEGER) AS band,
        CAST(CASE WHEN c1 = c2 THEN (age >= c1)::INT ELSE (age >= c1)::INT + (age >= c2)::INT END AS INTEGER) AS tercile
 FROM a, c
@@ -140,7 +140,7 @@ WITH c AS (SELECT favorite_color, count(*) AS n FROM people WHERE favorite_color
 i AS (SELECT favorite_color, CAST(row_number() OVER (ORDER BY n DESC, favorite_color) - 1 AS INTEGER) AS idx FROM c),
 m AS (SELECT count(*) AS m FROM c)
 SELECT p.person_id, i.idx AS color_index,
-       CASE WHEN i.idx IS NOT NULL THEN list_transform(range(0, m - 1), lambda j: CASE WHEN j = i.idx THEN 1.0 ELSE 0.0 END) END AS one_hot,
+       CASE WHEN i.idx IS NOT NULL THEN list_transform(range(0, m - 1), lambda j: CASE WHEN j = i.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) END AS one_hot,
        i.favorite_color AS color_back
 FROM people p LEFT JOIN i USING (favorite_color), m
 """
