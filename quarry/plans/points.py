@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import valid_points
 from quarry.operators import clustering as cl
 from quarry.operators.relational import with_scalars
+from quarry.session import cut_lineage
 from quarry.sources.tables import table
 
 EXACT_MERGE_LIMIT = 8192  # largest point set merged exactly; larger sets are first reduced to this many
@@ -28,7 +29,7 @@ def points(spark: SparkSession, folder: str, with_label: bool = False):
 def _ml_frame(pts: DataFrame) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
-    return pts.withColumn("features", array_to_vector("x"))
+    return pts.withColumn("features", F.when(F.col("x").isNotNull(), array_to_vector("x")))
 
 
 def kmeans_lloyd(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.015, max_iter: int = 100) -> DataFrame:
@@ -246,7 +247,9 @@ def embedding_similarity_join(spark: SparkSession, folder: str, max_distance: fl
     from pyspark.ml.feature import BucketedRandomProjectionLSH
 
     pts, _ = points(spark, folder)
-    frame = _ml_frame(pts)
+    # Materialize the validated points: in the self-join the optimizer may otherwise hash rows that
+    # the validity filter drops.
+    frame = cut_lineage(_ml_frame(pts))
     model = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket,
                                         numHashTables=tables, seed=1).fit(frame)
     pairs = model.approxSimilarityJoin(frame, frame, max_distance, distCol="distance").select(
