@@ -35,7 +35,7 @@ def latest_per_key(df: DataFrame, keys: list[str], value: str, ts: str) -> DataF
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:
     """Join, broadcasting ``small`` only after checking that it has at most ``max_rows`` rows.
 
-    Reference lists (aliases, lexicons, member lists) are usually tiny, but nothing guarantees it;
+    Lookup lists (aliases, lexicons, member lists) are usually tiny, but nothing guarantees it;
     beyond the limit the join is left to the planner (sort-merge with adaptive skew handling).
     """
     n = small.limit(max_rows + 1).count()
