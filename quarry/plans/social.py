@@ -132,7 +132,7 @@ def follows_bucketed_table(spark: SparkSession, folder: str) -> DataFrame:
         "src_id", "dst_id", "weight", "since")
 
 
-# Expected-result SQL (DuckDB) -----------------------------------------------------------------------------
+# Expected-result SQL (DuckDB) ----------------------------------------------------------------------
 
 _EDGES = "WITH e AS (SELECT DISTINCT src_id AS src, dst_id AS dst FROM follows)"
 
