@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_documents(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
-    """``(path, text)`` per file under ``root``; path is relative to root, text is the whole file."""
-    # wholetext must be passed to text() itself: its keyword default would override an option.
-    df = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+def read_documents(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, text)`` per file under ``root`` (sub-folders included); path is relative to root and
+    text is the whole file decoded as UTF-8, line ends included.
+
+    Whole-file input is used because the DataFrame file sources skip empty files, and an empty
+    document is still a document (it has zero shingles, not no row).
+    """
+    sc = spark.sparkContext
+    sc._jsc.hadoopConfiguration().set("mapreduce.input.fileinputformat.input.dir.recursive", "true")
+    files = spark.createDataFrame(sc.wholeTextFiles(root), "path string, text string")
     prefix = root.rstrip("/") + "/"
-    full = F.regexp_replace(F.col("_metadata.file_path"), "^file:", "")
-    rel = F.when(full.startswith(prefix), F.expr(f"substring(regexp_replace(_metadata.file_path, '^file:', ''), {len(prefix) + 1})")).otherwise(full)
-    return df.select(rel.alias("path"), F.col("value").alias("text"))
+    full = F.regexp_replace(F.col("path"), "^file:", "")
+    rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
+    return files.select(rel.alias("path"), "text")
