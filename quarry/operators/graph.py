@@ -93,26 +93,38 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return closure
 
 
-def connected_components(edges: DataFrame, max_iter: int = 10000) -> DataFrame:
-    """Least vertex id per component, ignoring direction, by min-label propagation with a frontier:
-    only vertices whose label dropped in the last round send it on."""
-    und = cut_lineage(
-        edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst")).distinct()
-    )
-    labels = cut_lineage(vertices_of(edges).withColumn("label", F.col("id")))
-    frontier = labels
-    for i in range(1, max_iter + 1):
-        msgs = frontier.join(und, frontier.id == und.src).groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("m"))
-        improved = keep_round(msgs.join(labels, "id").where(F.col("m") < F.col("label")).select(
-            "id", F.col("m").alias("label")), i)
-        if improved.isEmpty():
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Least vertex id per component, ignoring direction, as ``(id, label)``.
+
+    Alternates two steps until nothing changes.  Large-star links every greater neighbour of a vertex
+    to the least vertex around it; small-star does the same for the smaller neighbours and the vertex
+    itself.  The links end as one star per component, after a number of rounds that grows with the
+    logarithm of the component size, not with its diameter.
+    """
+    ids = vertices_of(edges)
+    links = cut_lineage(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    state = _link_state(links)
+    while True:
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = cut_lineage(large.where(F.col("u") != F.col("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(small.union(least).distinct())
+        new_state = _link_state(links)
+        if new_state == state:
             break
-        labels = keep_round(labels.join(improved.withColumnRenamed("label", "nl"), "id", "left").select(
-            "id", F.coalesce("nl", "label").alias("label")), i)
-        frontier = improved
-    return labels
+        state = new_state
+    roots = links.select(F.col("u").alias("id"), F.col("v").alias("label"))
+    return ids.join(roots, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def _link_state(links: DataFrame) -> tuple:
+    """Number of links and an order-free checksum of them: equal when a round changed nothing."""
+    mixed = F.xxhash64("u", "v").cast("decimal(20,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(mixed)).first())
 
 
 def triangle_counts(pairs: DataFrame) -> DataFrame:
