@@ -241,7 +241,7 @@ def score_documents(documents: DataFrame, model_file: str | None = None, frequen
                 inside = place < len(keys)
                 found[inside] = keys[place[inside]] == hashes[inside]
                 text = np.repeat(np.arange(len(texts)), sizes)
-                sums = [np.bincount(text[found], c[place[found]], len(texts)) for c in columns]
+                sums = [np.bincount(text[found], c[place[found]], len(texts)).astype(float) for c in columns]
                 ids = part.column("row")
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.nulls(len(texts), pa.int64()), pa.array(sizes), *map(pa.array, sums)], SUMS.names)

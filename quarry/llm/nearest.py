@@ -27,9 +27,9 @@ SAMPLE = 32_768
 #: Vectors aimed at in a list, before replication.
 LIST_SIZE = 256
 #: A vector goes to each list whose centroid is at most this many times as far as the nearest, and to at most COPIES.
-REPLICATE_RATIO, COPIES = 1.1, 4
+REPLICATE_RATIO, COPIES = 1.05, 4
 #: A query reads the lists whose centroids are at most this many times as far as the nearest, and at least LEAST_LISTS.
-SEARCH_RATIO, LEAST_LISTS = 1.6, 8
+SEARCH_RATIO, LEAST_LISTS = 1.12, 8
 LINKS = 16
 
 
