@@ -62,7 +62,7 @@ class Block:
         words = self.text.split()
         kind = "sentence" if self.text[-1] in ".!?…:\"»”" else "open"
         return [*self.above, f"words {min(len(words), 60).bit_length()} {kind}", f"links {round(self.linked * 4)}",
-                "sign" if "©" in self.text or "|" in self.text else "plain"]
+                "sign" if "©" in self.text else "plain"]
 
 
 @dataclass

@@ -41,7 +41,7 @@ def balanced_centroids(points: np.ndarray, lists: int, seed: int = 11) -> np.nda
     """Centres of parts of about equal size: parts above their share are split by k-means until none is."""
     rng = np.random.default_rng(seed)
     share = max(1, -(-len(points) // max(1, lists)))
-    todo, centres = [np.arange(len(points))], []
+    todo, centres = [np.arange(len(points))] if len(points) else [], []
     while todo:
         rows = todo.pop()
         part = points[rows]

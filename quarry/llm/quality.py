@@ -23,7 +23,8 @@ THRESHOLD = 0.3
 #: Training uses at most this many labelled rows, of texts no longer than TRAIN_BYTES.
 TRAIN_ROWS = 4000
 TRAIN_BYTES = 20_000
-EPOCHS = 10
+#: Passes over the sample; small samples are passed more often, to make at least STEPS steps of 64 texts.
+EPOCHS, STEPS = 10, 400
 #: Halves convolved at once: the working set stays in the processor's cache and long texts need no more memory.
 BLOCK = 256
 
@@ -36,8 +37,10 @@ class ByteNetwork:
     out: np.ndarray
     bias: float
 
-    def halves(self, data: np.ndarray) -> np.ndarray:
+    def halves(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Largest response of each filter in each run of ``HALF`` positions."""
+        last = np.zeros(len(data) // HALF, dtype=bool)
+        last[np.cumsum(sizes) - 1] = True
         found = np.empty((len(data) // HALF, FILTERS), dtype=np.float32)
         data = np.concatenate((data, np.zeros(WIDTH, dtype=np.uint8)))
         for at in range(0, len(found), BLOCK):
@@ -45,7 +48,9 @@ class ByteNetwork:
             total = self.taps[0].take(data[first: first + n], axis=0)
             for k in range(1, WIDTH):
                 total += self.taps[k].take(data[first + k: first + k + n], axis=0)
-            found[at: at + BLOCK] = total.reshape(-1, HALF, FILTERS).max(axis=1)
+            total = total.reshape(-1, HALF, FILTERS)
+            total[last[at: at + BLOCK], 1 - WIDTH:] = 0  # would reach into the next text
+            found[at: at + BLOCK] = total.max(axis=1)
         return np.maximum(found, 0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -53,7 +58,7 @@ class ByteNetwork:
         scores = np.empty(len(texts))
         for at in range(0, len(texts), 64):
             data, sizes = padded(texts[at: at + 64])
-            pooled, _ = pool(self.halves(data), sizes)
+            pooled, _ = pool(self.halves(data, sizes), sizes)
             scores[at: at + 64] = 1 / (1 + np.exp(-(pooled @ self.out + self.bias)))
         return scores
 
@@ -87,7 +92,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, seed: int =
         return net
     state = [[np.zeros_like(net.taps), np.zeros_like(net.taps)], [np.zeros(FILTERS + 1), np.zeros(FILTERS + 1)]]
     step, offsets = 0, np.arange(WIDTH)
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-STEPS // -(-len(texts) // 64)))):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), 64):
             rows = order[at: at + 64]
@@ -95,6 +100,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, seed: int =
             data = np.concatenate((data, np.zeros(WIDTH, dtype=np.uint8)))
             total = sum(net.taps[k].take(data[k: len(data) - WIDTH + k], axis=0) for k in range(WIDTH))
             responses = total.reshape(-1, HALF, FILTERS)
+            responses[np.cumsum(sizes) - 1, 1 - WIDTH:] = 0
             where = responses.argmax(axis=1)
             halves = np.maximum(np.take_along_axis(responses, where[:, None], axis=1)[:, 0], 0)
             pooled, pick = pool(halves, sizes)
