@@ -3,9 +3,9 @@
 Every position gets a name for the 1, 2, 4, ... bytes that follow it: the name of a longer string is made from the pair
 of names at the position and at a growing offset, so equal strings have equal names.  Ranking all positions in every
 round would shuffle many times the input; positions are therefore ranked in groups.  The 100-byte windows that
-share the same least 24-byte name (their anchor) are neighbours and form one run, and equal windows have equal anchors.
+share the same least 62-byte name (their anchor) are neighbours and form one run, and equal windows have equal anchors.
 
-1. Runs are ranked by their anchor's name; a run whose anchor is unique is settled and leaves.
+1. Anchors are ranked by name; a run whose anchor is unique is settled and leaves.
 2. The rest is ranked by the pair (anchor, whole run).  All but the first of equal runs are repeats.
 3. Where one anchor has different runs, one run of each kind is ranked window by window, at the full 100 bytes.
 
@@ -26,9 +26,11 @@ from quarry.session import stage_table
 from quarry.sources.tables import table
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 62
 #: Windows that start in this many bytes are named at once, so long texts need no more memory than short ones.
 BLOCK = 1 << 16
+#: Size of the filter that keeps unique anchors out of the second round: 16 MB whatever the input.
+FILTER_BITS = 1 << 27
 #: Sorts documents without an id after all others.
 LAST = (1 << 63) - 1
 BYTE_NAMES = np.random.default_rng(19).integers(0, 2**64, 256, dtype=np.uint64)
@@ -56,8 +58,8 @@ def position_names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of the ``ANCHOR`` and of the ``LENGTH`` bytes from each position on."""
     names, anchor = BYTE_NAMES[data], None
     for offset in (1, 2, 4, 8, 16, 32):
-        if offset == 16:
-            anchor = doubled(names, ANCHOR - 16)
+        if offset == 32:
+            anchor = doubled(names, ANCHOR - 32)
         names = doubled(names, offset)
     return anchor, doubled(names, LENGTH - 64)
 
@@ -123,13 +125,37 @@ def place_of(version: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.nd
     return version << VERSION_SHIFT | start << START_SHIFT | count - 1
 
 
-def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor, run, id, place`` for every run of the texts."""
+def anchor_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``anchor`` for every run of the texts."""
     for batch in batches:
-        ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
-        for anchor, run, row, start, count in text_runs(text_bytes(batch.column("text"))):
-            columns = [anchor, run, ids[row], place_of(versions[row], start, count)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "run", "id", "place"])
+        for anchor, *_ in text_runs(text_bytes(batch.column("text"))):
+            yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
+
+
+def name_filter(anchors: DataFrame) -> np.ndarray:
+    """The anchors as a bit map of ``FILTER_BITS`` bits.  Other names that fall on a set bit pass too, which costs work
+    but changes no result."""
+    bit = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = anchors.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def shared_runs(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """``anchor, run, id, place`` for the runs whose anchor passes the filter."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
+            for anchor, run, row, start, count in text_runs(text_bytes(batch.column("text"))):
+                bit = anchor.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+                kept = (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                columns = [anchor, run, ids[row], place_of(versions[row], start, count)]
+                yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], ["anchor", "run", "id", "place"])
+
+    return texts.mapInArrow(select, "anchor long, run long, id long, place long")
 
 
 def run_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +183,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removed byte ranges and a digest of the rest for each text."""
     for batch in batches:
         rows = []
-        for text, doc, version, places in zip(text_bytes(batch.column("text")), batch.column("doc_id").to_pylist(),
+        for text, doc, version, places in zip(text_bytes(batch.column("text")), batch.column("id").to_pylist(),
                                               batch.column("version").to_pylist(), batch.column("places"), strict=True):
             spans = np.empty((0, 2), dtype=np.int64)
             if places.is_valid:
@@ -173,7 +199,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept.update(text[at:start])
                 at = end
             kept.update(text[at:])
-            rows.append({"doc_id": doc, "n_bytes": len(text), "n_removed": int((spans[:, 1] - spans[:, 0]).sum()), "n_spans": len(spans),
+            rows.append({"doc_id": None if doc == LAST else doc, "n_bytes": len(text), "n_removed": int((spans[:, 1] - spans[:, 0]).sum()), "n_spans": len(spans),
                          "kept_sha256": kept.hexdigest(), "spans": [{"start": s, "end": e} for s, e in spans.tolist()]})
         yield pa.RecordBatch.from_pylist(rows, schema=CUT)
 
@@ -191,10 +217,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     so neither loses bytes to the other; different texts under one id are ordered by their hash.
     """
     version = F.xxhash64("text").bitwiseAND(F.lit((1 << VERSION_BITS) - 1)).alias("version")
-    texts = documents.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("id"), version, "text")
-    runs = texts.select("id", "version", "text").mapInArrow(all_runs, "anchor long, run long, id long, place long")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    runs = stage_table(runs.join(shared, "anchor"), "runs")
+    texts = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"), version, "text")
+    anchors = documents.select("text").mapInArrow(anchor_names, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    runs = stage_table(shared_runs(texts, name_filter(anchors.where("n > 1"))), "runs")
 
     where = F.struct("id", "place")
     kinds = stage_table(runs.groupBy("anchor", "run").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")), "run-kinds")
@@ -203,12 +228,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     chosen = kinds.join(mixed, "anchor").select("first.*").groupBy("id").agg(F.collect_list("place").alias("places"))
 
     windows = texts.join(chosen, "id").select("id", "version", "text", "places").mapInArrow(run_windows, "window long, id long, place long")
-    windows = stage_table(windows, "windows")
     first = windows.groupBy("window").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = windows.join(first, "window").where(where != F.col("first")).select("id", "place")
 
     cuts = repeats.union(later).groupBy("id").agg(F.collect_list("place").alias("places"))
-    return texts.join(cuts, "id", "left").select("doc_id", "version", "text", "places").mapInArrow(
+    return texts.join(cuts, "id", "left").select("id", "version", "text", "places").mapInArrow(
         cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:bigint,end:bigint>>")
 
 
