@@ -25,8 +25,8 @@ MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 #: Items are indexed in parts of at most this many, each sent to the tasks on its own, so that no part outgrows a task.
-INDEX_ITEMS = 4096
-BLOCKS = 16
+INDEX_ITEMS = 512
+BLOCKS = 64
 MIN_HALF = 64
 #: Bytes of text matched at once.
 SLICE_BYTES = 1 << 20
