@@ -1,110 +1,38 @@
-"""Tail probabilities used by the statistical tests (scalar helpers evaluated on the driver)."""
+"""Tail probabilities for the statistical tests, from the Apache Commons Math library that Spark ships."""
 
 from __future__ import annotations
 
 import math
 
-
-def normal_cdf(x: float, mean: float = 0.0, sd: float = 1.0) -> float:
-    return 0.5 * math.erfc(-(x - mean) / (sd * math.sqrt(2.0)))
+from pyspark import SparkContext
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _commons_math():
+    """The library's root package in the JVM of the active session."""
+    return SparkContext._active_spark_context._jvm.org.apache.commons.math3
 
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) by the continued fraction (Numerical Recipes form)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+def normal_cdf(x: float, mean: float = 0.0, sd: float = 1.0) -> float:
+    return 0.5 * math.erfc(-(x - mean) / (sd * math.sqrt(2.0)))
 
 
 def student_t_two_sided(t: float, dof: float) -> float:
     """Two-sided p-value of Student's t with ``dof`` degrees of freedom."""
     if t is None or dof is None or math.isnan(t) or dof <= 0:
         return float("nan")
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-def _gamma_series(a: float, x: float) -> float:
-    s = term = 1.0 / a
-    ap = a
-    for _ in range(10000):
-        ap += 1.0
-        term *= x / ap
-        s += term
-        if abs(term) < abs(s) * 1e-16:
-            break
-    return s * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cf(a: float, x: float) -> float:
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = b + an / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+    return 2.0 * _commons_math().distribution.TDistribution(float(dof)).cumulativeProbability(-abs(float(t)))
 
 
 def chi2_upper_tail(stat: float, dof: float) -> float:
     """P(X >= stat) for a chi-squared variable with ``dof`` degrees of freedom."""
     if dof <= 0:
         return float("nan")
-    if stat <= 0:
-        return 1.0
-    a, x = dof / 2.0, stat / 2.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cf(a, x)
+    return _commons_math().special.Gamma.regularizedGammaQ(dof / 2.0, max(float(stat), 0.0) / 2.0)
 
 
 def kolmogorov_upper_tail(z: float) -> float:
     """P(K > z) of the asymptotic Kolmogorov distribution, z = sqrt(n) D."""
     if z <= 0:
         return 1.0
-    if z < 1.18:
-        # Small-z form converges faster.
-        y = math.exp(-math.pi ** 2 / (8 * z * z))
-        s = sum(y ** ((2 * k - 1) ** 2) for k in range(1, 50))
-        return 1.0 - math.sqrt(2 * math.pi) / z * s
-    return 2.0 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * z * z) for k in range(1, 100))
+    test = _commons_math().stat.inference.KolmogorovSmirnovTest()
+    return 1.0 - test.ksSum(float(z), 1e-15, 100_000)

@@ -6,6 +6,8 @@ checkpoint so plans stay small and a lost executor only costs the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ def pagerank_to_tolerance(edges: DataFrame, tol: float = 0.001, max_iter: int =
             F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
         if delta is None or delta <= tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
 
 
 def stationary_rank(edges: DataFrame, epsilon: float = 1.0 / 12, max_iter: int = 10000):
@@ -72,9 +74,9 @@ def stationary_rank(edges: DataFrame, epsilon: float = 1.0 / 12, max_iter: int =
             F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
         rounds += 1
-        if change < epsilon:
-            break
-    return ranks, rounds, change
+        if change is None or change < epsilon:
+            return ranks, rounds, change
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds; the graph may be periodic")
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -154,19 +156,19 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
     return verts.join(per, "v", "left").select(F.col("v").alias("id"), F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
-def shortest_paths(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source) -> DataFrame:
     """Least-weight directed distances from ``source`` with the fewest edges among least-weight paths.
 
     Frontier relaxation: only vertices whose (distance, hops) improved last round relax their
-    out-edges.  Returns ``(id, distance, hops)`` for reachable vertices.
+    out-edges.  Returns ``(id, distance, hops)`` for reachable vertices, the source among them even if
+    no edge leaves it.
     """
     e = cut_lineage(edges.groupBy("src", "dst").agg(F.min("weight").alias("w")))
     spark = edges.sparkSession
     best = spark.createDataFrame([(source, 0.0, 0)], "id long, distance double, hops int")
-    best = best.join(vertices_of(edges.select("src", "dst")), "id", "left_semi")
     best = cut_lineage(best)
     frontier = best
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         cand = frontier.join(e, frontier.id == e.src).select(
             F.col("dst").alias("id"), F.struct((F.col("distance") + F.col("w")).alias("distance"),
                                                (F.col("hops") + 1).alias("hops")).alias("c"))

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stage_table
+
+
+def _in_ranges(df: DataFrame, order: list) -> DataFrame:
+    """Rows with the number of their range partition as ``_pid``.
+
+    The split points come from a sample and may differ each time the plan runs, so the rows are written
+    once: everything computed from the result sees the same partitions.
+    """
+    return stage_table(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), "ranges")
+
 
 def assign_ids(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame:
     """Consecutive ids from 0 in ``order`` (like ``zipWithIndex``) without a single-partition window.
@@ -12,7 +23,7 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame
     Rows are range-partitioned by the order keys; each partition numbers its rows and adds the total
     count of the partitions before it (a table with one row per partition).
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = _in_ranges(df, order)
     w = Window.partitionBy("_pid").orderBy(*order)
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -32,17 +43,6 @@ def latest_per_key(df: DataFrame, keys: list[str], value: str, ts: str) -> DataF
     )
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:
-    """Join, broadcasting ``small`` only after checking that it has at most ``max_rows`` rows.
-
-    Lookup lists (aliases, lexicons, member lists) are usually tiny, but nothing guarantees it;
-    beyond the limit the join is left to the planner (sort-merge with adaptive skew handling).
-    """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
-
-
 def with_key_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Adds the mean of ``value`` per ``key`` by aggregate-and-join (no window holding a whole key)."""
     means = df.groupBy(key).agg(F.avg(value).alias(out))
@@ -57,7 +57,7 @@ def running_totals(df: DataFrame, order: list, cols: list[str], ascending: bool
     """
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_keys = keys if ascending else [k.desc() for k in keys]
-    ranged = df.repartitionByRange(*sort_keys).withColumn("_pid", F.spark_partition_id())
+    ranged = _in_ranges(df, sort_keys)
     w = Window.partitionBy("_pid").orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in cols])
     totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])

@@ -79,7 +79,7 @@ def _chi2_independence(df: DataFrame, feature, label: str):
     rows = cells.groupBy("f").agg(F.sum("o").alias("rf"))
     cols = cells.groupBy("l").agg(F.sum("o").alias("cl"))
     n = cells.agg(F.sum("o")).first()[0] or 0
-    stat = cells.join(rows, "f").join(cols, "l").agg(F.sum(F.col("o") * F.col("o") / (F.col("rf") * F.col("cl") / n))).first()[0]
+    stat = cells.join(rows, "f").join(cols, "l").agg(F.sum(F.col("o").cast("double") * F.col("o") / (F.col("rf").cast("double") * F.col("cl") / n))).first()[0]
     dof = (rows.count() - 1) * (cols.count() - 1)
     stat = (stat or 0.0) - n
     return float(stat), int(dof)

@@ -168,12 +168,12 @@ def select_toxic_terms(spark: SparkSession, folder: str, k: int = 50) -> DataFra
     totals = docs.agg(F.count(F.lit(1)).alias("N"), F.sum("y").alias("Y"))
     pres = docs.select("doc_id", "y", F.explode(F.array_distinct("tokens")).alias("term"))
     g = with_scalars(pres.groupBy("term").agg(F.sum("y").alias("a"), F.count(F.lit(1)).alias("nt")), totals)
-    a = F.col("a")
-    b = F.col("nt") - a
-    c = F.col("Y") - a
-    d = F.col("N") - F.col("nt") - c
-    num = F.col("N") * (a * d - b * c) * (a * d - b * c)
-    den = F.col("nt") * (F.col("N") - F.col("nt")) * F.col("Y") * (F.col("N") - F.col("Y"))
+    a, nt, ones, n = (F.col(c).cast("double") for c in ("a", "nt", "Y", "N"))  # products of counts outgrow a long
+    b = nt - a
+    c = ones - a
+    d = n - nt - c
+    num = n * (a * d - b * c) * (a * d - b * c)
+    den = nt * (n - nt) * ones * (n - ones)
     stat = F.when(den > 0, num / den).otherwise(0.0)
     top = g.select("term", stat.alias("statistic")).orderBy(F.desc("statistic"), "term").limit(k)
     from pyspark.sql import Window

@@ -55,32 +55,37 @@ SELECT bigram, count(*) AS count FROM b GROUP BY bigram
 """
 
 
-def word_vectors(spark: SparkSession, folder: str, size: int = 50, min_count: int = 5, top: int = 20,
-                 neighbours: int = 5) -> DataFrame:
-    """Word2Vec over the message lines; for the ``top`` most frequent words, their nearest words.
+def word_vectors(spark: SparkSession, folder: str, size: int = 50, min_count: int = 5, neighbours: int = 5) -> DataFrame:
+    """Word2Vec over the message lines: the nearest words of every word of the vocabulary, by cosine, ties by word.
 
-    Nearest words are found on the executors: each of the (bounded) probe words is compared with the
-    table of learned vectors in a scan, followed by a per-word top-k.
+    The learned model holds one vector per word and fits the driver by construction; it is sent to the tasks, which
+    compare their words with all others in blocks.
     """
+    import numpy as np
+    import pandas as pd
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
     lines = table(spark, folder, "message_lines").where(F.col("text").isNotNull()).select(
         tx.whitespace_tokens(F.col("text")).alias("tokens"))
     model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="v", seed=1, maxIter=1).fit(lines)
-    vecs = model.getVectors().select("word", vector_to_array("vector").alias("x"))
-    vecs = vecs.select("word", "x", F.sqrt(F.aggregate(F.transform("x", lambda v: v * v), F.lit(0.0), lambda s, v: s + v)).alias("nx"))
-    freq = lines.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    probes = freq.join(vecs.select("word", "x", "nx"), "word").orderBy(F.desc("n"), "word").limit(top).collect()
-    scans = []
-    for p in probes:  # at most `top` probe words, each compared with every vector in one scan
-        px = F.array(*[F.lit(float(v)) for v in p["x"]])
-        dotp = F.aggregate(F.zip_with(px, "x", lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-        scans.append(vecs.where(F.col("word") != p["word"]).select(
-            F.lit(p["word"]).alias("probe"), "word", (dotp / (F.lit(float(p["nx"])) * F.col("nx"))).alias("similarity")))
-    sims = scans[0]
-    for extra in scans[1:]:
-        sims = sims.unionByName(extra)
-    w = Window.partitionBy("probe").orderBy(F.desc("similarity"), "word")
-    ranked = sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= neighbours)
-    return ranked.select(F.col("probe").alias("word"), F.col("rank").cast("int"), F.col("word").alias("neighbour"), "similarity")
+    vectors = model.getVectors().select("word", vector_to_array("vector").alias("x"))
+    learned = sorted(vectors.collect())
+    words = np.array([r["word"] for r in learned], dtype=object)
+    unit = np.array([r["x"] for r in learned]).reshape(len(learned), size)
+    unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-300)
+    place = {w: k for k, w in enumerate(words)}
+
+    def nearest(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                rows = np.array([place[w] for w in batch["word"].iloc[at: at + 256]])
+                cosine = unit[rows] @ unit.T
+                cosine[np.arange(len(rows)), rows] = -np.inf
+                best = np.argsort(-cosine, axis=1, kind="stable")[:, : min(neighbours, len(words) - 1)]
+                ranks = np.tile(np.arange(1, best.shape[1] + 1), len(rows))
+                yield pd.DataFrame({"word": np.repeat(words[rows], best.shape[1]), "rank": ranks, "neighbour": words[best.ravel()],
+                                    "similarity": np.take_along_axis(cosine, best, axis=1).ravel()})
+
+    return vectors.select("word").mapInPandas(nearest, "word string, rank int, neighbour string, similarity double")
+

@@ -18,7 +18,6 @@ from quarry.operators.relational import with_scalars
 from quarry.session import cut_lineage
 from quarry.sources.tables import table
 
-EXACT_MERGE_LIMIT = 8192  # largest point set merged exactly; larger sets are first reduced to this many
 
 
 def points(spark: SparkSession, folder: str, with_label: bool = False):
@@ -74,80 +73,6 @@ def kmeans_sweep(spark: SparkSession, folder: str, ks=range(1, 21), tol: float =
     return spark.createDataFrame(rows, "k int, sse double, bcv double, ratio double")
 
 
-def _merge_log(spark: SparkSession, folder: str, until: int = 1):
-    """Exact centroid-linkage merges of all points (ids = rank by vec_id), with the ordered ids.
-
-    The merge sequence is inherently sequential; it runs on a point set of at most EXACT_MERGE_LIMIT
-    rows in one task.  Larger tables are refused here rather than silently approximated.
-    """
-    pts, d = points(spark, folder)
-    n = pts.count()
-    if n > EXACT_MERGE_LIMIT:
-        raise ValueError(f"{n} points exceed the exact merge limit {EXACT_MERGE_LIMIT}; use cure_clusters")
-    rows = pts.orderBy("vec_id").collect()
-    X = np.array([r["x"] for r in rows], dtype=float).reshape(len(rows), d)
-    ids = [r["vec_id"] for r in rows]
-    return cl.centroid_linkage(X, until), ids
-
-
-def agglomerate(spark: SparkSession, folder: str) -> DataFrame:
-    """Centroid-linkage agglomeration of all points down to one cluster: one row per merge."""
-    log, _ = _merge_log(spark, folder, 1)
-    return spark.createDataFrame(log, "step int, id_a bigint, id_b bigint, new_id bigint, distance double, size bigint")
-
-
-def cluster_members(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Cut the merge tree at k clusters: each point's cluster (its least vec_id) and size.
-
-    Up to EXACT_MERGE_LIMIT points the exact merge sequence is used.  Beyond it the points are first
-    reduced on the executors to that many weighted micro-clusters (a few Lloyd rounds), the weighted
-    centroids are merged down to k, and every point takes the cluster of its micro-cluster; this path
-    is an approximation of the exact cut.
-    """
-    pts, _ = points(spark, folder)
-    n = pts.count()
-    if n <= EXACT_MERGE_LIMIT:
-        return _exact_members(spark, folder, k)
-    centres, _ = cl.lloyd(pts, "vec_id", [EXACT_MERGE_LIMIT], tol=0.0, max_iter=5)[EXACT_MERGE_LIMIT]
-    assigned = cl.assign(pts, "vec_id", centres)
-    counts = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-    used = sorted(counts)
-    log = cl.centroid_linkage(centres[used], until=min(k, len(used)), weights=np.array([counts[c] for c in used], float))
-    parent = list(range(2 * len(used)))
-    for _, a, b, c, _, _ in log:
-        parent[a] = parent[b] = c
-
-    def root(i):
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    group = spark.createDataFrame([(int(c), int(root(j))) for j, c in enumerate(used)], "cluster int, g int")
-    labelled = assigned.join(F.broadcast(group), "cluster").select("vec_id", "g")
-    stats = labelled.groupBy("g").agg(F.min("vec_id").alias("cluster_id"), F.count(F.lit(1)).alias("size"))
-    return labelled.join(F.broadcast(stats), "g").select("vec_id", "cluster_id", "size")
-
-
-def _exact_members(spark: SparkSession, folder: str, k: int) -> DataFrame:
-    log, ids = _merge_log(spark, folder, k)
-    n = len(ids)
-    parent = list(range(n + len(log)))
-    for _, a, b, c, _, _ in log:
-        parent[a] = c
-        parent[b] = c
-
-    def root(i):
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    groups: dict[int, list[int]] = {}
-    for i in range(n):
-        groups.setdefault(root(i), []).append(ids[i])
-    rows = [(v, min(m), len(m)) for m in groups.values() for v in m]
-    return spark.createDataFrame(rows, "vec_id bigint, cluster_id bigint, size bigint")
-
-
 def cure_clusters(spark: SparkSession, folder: str, k: int = 10, sample: int = 500, reps: int = 4,
                   shrink: float = 0.2, seed: int = 5) -> DataFrame:
     """CURE: cluster a bounded random sample by centroid linkage into k clusters, pick up to ``reps``

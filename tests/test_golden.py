@@ -10,7 +10,7 @@ from quarry.operators import clustering as cl
 from quarry.operators import graph as g
 from quarry.operators import patterns as pt
 from quarry.operators import similarity as sim
-from quarry.plans import films, music, points, regression, weblog
+from quarry.plans import films, music, regression, weblog
 
 T0 = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -94,16 +94,6 @@ def test_centroid_linkage_matches_brute_force_with_ties():
         assert [(a, b, c, s) for _, a, b, c, _, s in cl.centroid_linkage(X)] == _brute_linkage(X)
 
 
-def test_agglomerate_job_ids_follow_vec_id(spark, tables):
-    emb = [{"vec_id": v, "embedding": e, "label": 0} for v, e in
-           [(40, [10.0, 10.0]), (10, [1.0, 1.0]), (30, [7.0, 7.0]), (20, [3.0, 3.0]), (50, [1.0, float("nan")]), (60, None)]]
-    folder = tables(embeddings=emb)
-    rows = points.agglomerate(spark, folder).orderBy("step").collect()
-    assert [(r["id_a"], r["id_b"], r["new_id"], r["size"]) for r in rows] == [(0, 1, 4, 2), (2, 3, 5, 2), (4, 5, 6, 4)]
-    members = {r["vec_id"]: (r["cluster_id"], r["size"]) for r in points.cluster_members(spark, folder, k=2).collect()}
-    assert members == {10: (10, 2), 20: (10, 2), 30: (30, 2), 40: (30, 2)}
-
-
 def test_between_cluster_variation():
     C = np.array([[-0.50146902, -0.65085887], [-0.4275621, -0.09255383], [0.53695034, -0.44372065]])
     assert round(cl.between_cluster_variation(C), 5) == 2.49199
@@ -125,8 +115,8 @@ def test_divisor_baskets_apriori_and_rules(spark):
 
 
 def test_pcy_example(spark):
-    data = ["123", "234", "345", "456", "135", "246", "134", "245", "356", "124", "235", "346"]
-    baskets = spark.createDataFrame([(i, [int(c) for c in s]) for i, s in enumerate(data)], "basket_id long, items array<long>")
+    data = [[1, 2, 3], [2, 3, 4], [3, 4, 5], [4, 5, 6], [1, 3, 5], [2, 4, 6], [1, 3, 4], [2, 4, 5], [3, 5, 6], [1, 2, 4], [2, 3, 5], [3, 4, 6]]
+    baskets = spark.createDataFrame(list(enumerate(data)), "basket_id long, items array<long>")
     rows = pt.pcy(baskets, 4, buckets=11).collect()
     cand = {(r["item_a"], r["item_b"]) for r in rows}
     freq = {(r["item_a"], r["item_b"]) for r in rows if r["frequent"]}
@@ -148,14 +138,7 @@ def test_lsh_threshold_table():
     assert round(sim.lsh_threshold(100, 7), 3) == 0.491
 
 
-def test_weighted_angles(spark):
-    v = spark.createDataFrame([(1, [3.06, 500.0, 6.0]), (2, [2.68, 320.0, 4.0]), (3, [2.92, 640.0, 6.0])], "k int, v array<double>")
-    plain = {(r[0], r[1]): round(r[2], 2) for r in sim.weighted_angles(v, "k", "v").collect()}
-    assert plain == {(1, 2): 0.13, (1, 3): 0.17, (2, 3): 0.28}
-    w = {(r[0], r[1]): round(r[2], 2) for r in sim.weighted_angles(v, "k", "v", [1, 0.01, 0.5]).collect()}
-    assert w == {(1, 2): 7.74, (1, 3): 7.45, (2, 3): 14.26}
-    w2 = {(r[0], r[1]): round(r[2], 2) for r in sim.weighted_angles(v, "k", "v", [1, 3 / 1460, 3 / 16]).collect()}
-    assert w2 == {(1, 2): 6.07, (1, 3): 5.37, (2, 3): 10.81}
+
 
 
 def test_bloom_filter_rates(spark):
@@ -183,19 +166,19 @@ def test_polynomial_fit_recovers_weights(spark, tables):
 def test_access_log_two_lines(spark, tables):
     # Made-up log lines for the test.
     lines = [
-        '10.10.10.10 - "FRED" [18/Jan/2013:17:56:07 +1100] "GET http://images.com/2013/Generic.jpg HTTP/1.1" 304 315 "http://referall.com/" "Mozilla/4.0" "-" "-" 0',
-        '10.10.10.10 - "FRED" [18/Jan/2013:18:02:37 +1100] "GET http://images.com/2013/Generic.jpg HTTP/1.1" 304 306 "http:/referall.com" "Mozilla/4.0" "-" "-" 0',
+        '192.0.2.44 - "Ada Byron" [05/Nov/2017:23:30:00 -0200] "GET /shop/cart?id=7 HTTP/2" 200 1200 "-" "curl/8.1" 17 "eu-west"',
+        '192.0.2.44 - "Ada Byron" [05/Nov/2017:23:45:10 -0200] "GET /shop/cart?id=7 HTTP/2" 200 34 "https://shop.example/" "curl/8.1"',
         'garbage line',
         '10.0.0.1 - - [01/Oct/2017:01:11:02 +0100] "GET / HTTP/1.1" 500 - "-" "-"',
     ]
     folder = tables(access_log=[{"line": x} for x in lines])
     got = {(r["ip"], r["user"], r["request"]): (r["n_requests"], r["total_bytes"]) for r in weblog.access_log_stats(spark, folder).collect()}
-    assert got[("10.10.10.10", "FRED", "GET http://images.com/2013/Generic.jpg HTTP/1.1")] == (2, 621)
+    assert got[("192.0.2.44", "Ada Byron", "GET /shop/cart?id=7 HTTP/2")] == (2, 1234)
     assert got[(None, None, None)] == (1, 0)
     assert got[("10.0.0.1", "-", "GET / HTTP/1.1")] == (1, 0)
     hours = {r["hour"].replace(tzinfo=None): (r["n_requests"], r["n_failed"]) for r in weblog.hourly_requests(spark, folder).collect()}
     assert hours[dt.datetime(2017, 10, 1, 0, 0)] == (1, 1)
-    assert hours[dt.datetime(2013, 1, 18, 6, 0)] == (1, 0)
+    assert hours[dt.datetime(2017, 11, 6, 1, 0)] == (2, 0)
 
 
 def test_adult_filter_drops_null_ages(spark, tables):

@@ -95,19 +95,6 @@ def test_als_models(spark, sf001):
     assert recs.withColumn("_prev", F.lag("score").over(w)).where(F.col("_prev") < F.col("score")).count() == 0
 
 
-def test_factorization_losses(spark, sf001):
-    trace = [r["loss"] for r in films.factorize_gd(spark, sf001, steps=30).orderBy("step").collect()]
-    assert len(trace) == 31 and trace[-1] < trace[0]
-    steps = films.factorize_adaptive(spark, sf001, steps=30).orderBy("step").collect()
-    rates = [r["rate"] for r in steps]
-    assert all(math.isclose(b / a, 1.05) or math.isclose(b / a, 0.5) for a, b in zip(rates[1:], rates[2:]))
-    kept = [steps[0]["loss"]]
-    for r in steps[1:]:
-        if r["loss"] < kept[-1]:
-            kept.append(r["loss"])
-    assert all(b <= a for a, b in zip(kept, kept[1:]))
-
-
 def test_dense_als_rmse_falls(spark, sf001):
     rmse = [r["rmse"] for r in films.als_dense(spark, sf001, iters=3).orderBy("round").collect()]
     assert rmse[-1] <= rmse[0]

@@ -141,15 +141,3 @@ def test_sampled_column_similarity_is_close(spark, sf001):
     exact = {(r["dim_i"], r["dim_j"]): r["cosine"] for r in points.embedding_column_cosine(spark, sf001).collect()}
     assert all(math.isclose(r["exact"], exact[(r["dim_i"], r["dim_j"])], abs_tol=1e-12) for r in rows)
     assert rows[0]["mean_abs_error"] < 0.1
-
-
-def test_cluster_members_beyond_exact_limit(spark, sf001, monkeypatch):
-    monkeypatch.setattr(points, "EXACT_MERGE_LIMIT", 100)
-    rows = points.cluster_members(spark, sf001).collect()
-    n = points.points(spark, sf001)[0].count()
-    assert len(rows) == n == len({r["vec_id"] for r in rows})
-    sizes = {}
-    for r in rows:
-        sizes[r["cluster_id"]] = sizes.get(r["cluster_id"], 0) + 1
-    assert len(sizes) == 10 and all(r["size"] == sizes[r["cluster_id"]] for r in rows)
-    assert all(r["cluster_id"] == min(x["vec_id"] for x in rows if x["cluster_id"] == r["cluster_id"]) for r in rows[:25])
