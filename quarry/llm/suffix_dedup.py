@@ -5,9 +5,10 @@ of names at the position and at a growing offset, so equal strings have equal na
 round would shuffle many times the input; positions are therefore ranked in groups.  The 100-byte windows that
 share the same least 62-byte name (their anchor) are neighbours and form one run, and equal windows have equal anchors.
 
-1. Anchors are ranked by name; a run whose anchor is unique is settled and leaves.
-2. The rest is ranked by the pair (anchor, whole run).  All but the first of equal runs are repeats.
-3. Where one anchor has different runs, one run of each kind is ranked window by window, at the full 100 bytes.
+1. Whole texts are ranked first: a later copy of a text is removed entirely, and only the first copy goes on.
+2. Anchors are ranked by name; a run whose anchor is unique is settled and leaves.
+3. The rest is ranked by the pair (anchor, whole run).  All but the first of equal runs are repeats.
+4. Where one anchor has different runs, one run of each kind is ranked window by window, at the full 100 bytes.
 
 Names are 64-bit hashes.
 """
@@ -22,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import stage_table
+from quarry.session import brief_shuffles, stage_table
 from quarry.sources.tables import table
 
 LENGTH = 100
 ANCHOR = 62
 #: Windows that start in this many bytes are named at once, so long texts need no more memory than short ones.
 BLOCK = 1 << 16
-#: Size of the filter that keeps unique anchors out of the second round: 16 MB whatever the input.
+#: Size of the filters that keep later copies and unique anchors out of the next step: 16 MB each whatever the input.
 FILTER_BITS = 1 << 27
 #: Sorts documents without an id after all others.
 LAST = (1 << 63) - 1
@@ -125,33 +126,52 @@ def place_of(version: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.nd
     return version << VERSION_SHIFT | start << START_SHIFT | count - 1
 
 
-def anchor_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor`` for every run of the texts."""
-    for batch in batches:
-        for anchor, *_ in text_runs(text_bytes(batch.column("text"))):
-            yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
-
-
-def name_filter(anchors: DataFrame) -> np.ndarray:
-    """The anchors as a bit map of ``FILTER_BITS`` bits.  Other names that fall on a set bit pass too, which costs work
-    but changes no result."""
-    bit = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = anchors.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+def name_filter(names: DataFrame) -> np.ndarray:
+    """The values of ``name`` as a bit map of ``FILTER_BITS`` bits.  Other names that fall on a set bit pass too, which
+    costs work but changes no result."""
+    bit = F.col("name").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = names.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
+    with brief_shuffles(names.sparkSession):
+        found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return bits
 
 
-def shared_runs(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``anchor, run, id, place`` for the runs whose anchor passes the filter."""
+def passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Whether each name falls on a set bit."""
+    bit = names.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+    return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def first_copies(texts: DataFrame) -> np.ndarray:
+    """Filter on ``name`` that the first copy of every text of at least ``LENGTH`` bytes passes."""
+    size = F.octet_length("text").alias("size")
+    copies = texts.where(size >= LENGTH).groupBy(F.xxhash64("text").alias("digest"), size)
+    return name_filter(copies.agg(F.min(F.struct("id", "name")).alias("first")).select("first.name"))
+
+
+def anchor_names(texts: DataFrame, firsts: np.ndarray) -> DataFrame:
+    """``anchor`` for every run of the first copies."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(passes(firsts, batch.column("name").to_numpy())))
+            for anchor, *_ in text_runs(text_bytes(batch.column("text"))):
+                yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
+
+    return texts.select("name", "text").mapInArrow(select, "anchor long")
+
+
+def shared_runs(texts: DataFrame, firsts: np.ndarray, anchors: np.ndarray) -> DataFrame:
+    """``anchor, run, id, place`` for the runs of the first copies whose anchor passes the filter."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(firsts, batch.column("name").to_numpy())))
             ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
             for anchor, run, row, start, count in text_runs(text_bytes(batch.column("text"))):
-                bit = anchor.view(np.uint64) & np.uint64(FILTER_BITS - 1)
-                kept = (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                kept = passes(anchors, anchor)
                 columns = [anchor, run, ids[row], place_of(versions[row], start, count)]
                 yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], ["anchor", "run", "id", "place"])
 
@@ -179,29 +199,41 @@ def run_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(windows.view(np.int64)), pa.array(np.full(len(where), doc)), pa.array(where)], ["window", "id", "place"])
 
 
-def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Removed byte ranges and a digest of the rest for each text."""
-    for batch in batches:
-        rows = []
-        for text, doc, version, places in zip(text_bytes(batch.column("text")), batch.column("id").to_pylist(),
-                                              batch.column("version").to_pylist(), batch.column("places"), strict=True):
-            spans = np.empty((0, 2), dtype=np.int64)
-            if places.is_valid:
-                places = np.unique(places.values.to_numpy())
-                places = places[places >> VERSION_SHIFT == version]
-                starts = places >> START_SHIFT & (1 << 31) - 1
-                ends = starts + (places & (1 << START_SHIFT) - 1) + LENGTH
-                reach = np.maximum.accumulate(ends)
-                opens = np.flatnonzero(np.append(True, starts[1:] > reach[:-1])[: len(starts)])
-                spans = np.stack([starts[opens], reach[np.append(opens[1:], len(starts)) - 1]], axis=1) if len(starts) else spans
-            kept, at = hashlib.sha256(), 0
-            for start, end in spans.tolist():
-                kept.update(text[at:start])
-                at = end
-            kept.update(text[at:])
-            rows.append({"doc_id": None if doc == LAST else doc, "n_bytes": len(text), "n_removed": int((spans[:, 1] - spans[:, 0]).sum()), "n_spans": len(spans),
-                         "kept_sha256": kept.hexdigest(), "spans": [{"start": s, "end": e} for s, e in spans.tolist()]})
-        yield pa.RecordBatch.from_pylist(rows, schema=CUT)
+def cut_texts(texts: DataFrame, firsts: np.ndarray) -> DataFrame:
+    """Removed byte ranges and a digest of the rest for each text: all of a later copy, else what ``places`` cover."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            first = passes(firsts, batch.column("name").to_numpy())
+            for text, doc, version, places, original in zip(text_bytes(batch.column("text")), batch.column("id").to_pylist(),
+                                                            batch.column("version").to_pylist(), batch.column("places"), first, strict=True):
+                spans = covered(places.values.to_numpy(), version) if places.is_valid else []
+                if len(text) >= LENGTH and not original:
+                    spans = [(0, len(text))]
+                kept, at = hashlib.sha256(), 0
+                for start, end in spans:
+                    kept.update(text[at:start])
+                    at = end
+                kept.update(text[at:])
+                rows.append({"doc_id": None if doc == LAST else doc, "n_bytes": len(text), "n_removed": sum(e - s for s, e in spans), "n_spans": len(spans),
+                             "kept_sha256": kept.hexdigest(), "spans": [{"start": s, "end": e} for s, e in spans]})
+            yield pa.RecordBatch.from_pylist(rows, schema=CUT)
+
+    return texts.mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:bigint,end:bigint>>")
+
+
+def covered(places: np.ndarray, version: int) -> list[tuple[int, int]]:
+    """The maximal byte ranges under the windows at the places of one text version."""
+    places = np.unique(places)
+    places = places[places >> VERSION_SHIFT == version]
+    if not len(places):
+        return []
+    starts = places >> START_SHIFT & (1 << 31) - 1
+    reach = np.maximum.accumulate(starts + (places & (1 << START_SHIFT) - 1) + LENGTH)
+    opens = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    return list(zip(starts[opens].tolist(), reach[np.append(opens[1:], len(starts)) - 1].tolist(), strict=True))
 
 
 CUT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
@@ -218,8 +250,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     version = F.xxhash64("text").bitwiseAND(F.lit((1 << VERSION_BITS) - 1)).alias("version")
     texts = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"), version, "text")
-    anchors = documents.select("text").mapInArrow(anchor_names, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    runs = stage_table(shared_runs(texts, name_filter(anchors.where("n > 1"))), "runs")
+    texts = texts.select("id", "version", F.xxhash64("id", "version").alias("name"), "text")
+    firsts = first_copies(texts)
+    anchors = anchor_names(texts, firsts).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    runs = stage_table(shared_runs(texts, firsts, name_filter(anchors.select(F.col("anchor").alias("name")))), "runs")
 
     where = F.struct("id", "place")
     kinds = stage_table(runs.groupBy("anchor", "run").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")), "run-kinds")
@@ -228,12 +262,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     chosen = kinds.join(mixed, "anchor").select("first.*").groupBy("id").agg(F.collect_list("place").alias("places"))
 
     windows = texts.join(chosen, "id").select("id", "version", "text", "places").mapInArrow(run_windows, "window long, id long, place long")
+    windows = stage_table(windows, "windows")
     first = windows.groupBy("window").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = windows.join(first, "window").where(where != F.col("first")).select("id", "place")
 
-    cuts = repeats.union(later).groupBy("id").agg(F.collect_list("place").alias("places"))
-    return texts.join(cuts, "id", "left").select("id", "version", "text", "places").mapInArrow(
-        cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:bigint,end:bigint>>")
+    cuts = stage_table(repeats.union(later).groupBy("id").agg(F.collect_list("place").alias("places")), "cuts")
+    return cut_texts(texts.join(cuts, "id", "left").select("id", "version", "name", "text", "places"), firsts)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
