@@ -136,11 +136,13 @@ def held_out(doc_id: Column) -> Column:
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> ByteNetwork:
     """Fit on a bounded sample of labelled rows: the ``rows`` ids with the least hash among those that are
-    not held out.  Repeated labels of an id count once, by their mean; null ids and labels are left out."""
+    not held out.  Repeated labels of an id count once, by their mean, and repeated documents once, by their least
+    text; null ids and labels are left out."""
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     sample = known.groupBy("doc_id").agg(F.avg("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = documents.select("doc_id", "text").where(F.octet_length("text") <= TRAIN_BYTES)
-    found = sorted(texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality").collect())
+    chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality"))
+    found = sorted(chosen.collect())
     return fit([r.text for r in found], np.array([r.quality for r in found]))
 
 
