@@ -251,9 +251,13 @@ def train(pages: list[tuple[list[Block], np.ndarray]], rounds: int = ROUNDS) ->
 
 
 def fit(pages: DataFrame, sample: int = TRAIN_PAGES) -> BlockField:
-    """Train on the ``sample`` pages with the least hash among those that mark an article."""
-    marked = pages.select("html").where((F.length("html") <= TRAIN_CHARS) & F.lower("html").rlike("<(article|main)[ >]"))
-    return train(labelled_pages([r.html for r in marked.orderBy(F.xxhash64("html"), "html").limit(sample).collect()]))
+    """Train on the ``sample`` different pages with the least hash among those that mark an article.  Hashes are
+    ranked first, so that only the chosen pages themselves leave the tasks, each once."""
+    marked = pages.select("html", F.xxhash64("html").alias("hash")).where(
+        (F.length("html") <= TRAIN_CHARS) & F.lower("html").rlike("<(article|main)[ >]"))
+    least = [r.hash for r in marked.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    chosen = marked.where(F.col("hash").isin(least)).groupBy("hash").agg(F.min("html").alias("html"))
+    return train(labelled_pages([r.html for r in chosen.orderBy("hash").collect()]))
 
 
 def main_text(model: BlockField, page: Column) -> Column:
