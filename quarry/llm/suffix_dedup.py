@@ -144,6 +144,19 @@ def passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` joined with the lists of ``places`` of their ids, and the texts of all other ids, which stay where
+    they are: only texts whose id passes a filter on the listed ids are shuffled."""
+    bits = name_filter(places.select(F.xxhash64("id").alias("name")))
+
+    @F.arrow_udf("boolean")
+    def listed(names: pa.Array) -> pa.Array:
+        return pa.array(passes(bits, names.to_numpy()))
+
+    found = listed(F.xxhash64("id"))
+    return texts.where(found).join(places, "id", "left"), texts.where(~found)
+
+
 def first_copies(texts: DataFrame) -> np.ndarray:
     """Filter on ``name`` that the first copy of every text of at least ``LENGTH`` bytes passes."""
     size = F.octet_length("text").alias("size")
@@ -261,13 +274,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
     chosen = kinds.join(mixed, "anchor").select("first.*").groupBy("id").agg(F.collect_list("place").alias("places"))
 
-    windows = texts.join(chosen, "id").select("id", "version", "text", "places").mapInArrow(run_windows, "window long, id long, place long")
-    windows = stage_table(windows, "windows")
+    listed, _ = with_places(texts, stage_table(chosen, "mixed-runs"))
+    windows = listed.where("places IS NOT NULL").select("id", "version", "text", "places")
+    windows = stage_table(windows.mapInArrow(run_windows, "window long, id long, place long"), "windows")
     first = windows.groupBy("window").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = windows.join(first, "window").where(where != F.col("first")).select("id", "place")
 
     cuts = stage_table(repeats.union(later).groupBy("id").agg(F.collect_list("place").alias("places")), "cuts")
-    return cut_texts(texts.join(cuts, "id", "left").select("id", "version", "name", "text", "places"), firsts)
+    listed, others = with_places(texts, cuts)
+    whole = others.withColumn("places", F.lit(None).cast("array<long>"))
+    return cut_texts(listed.unionByName(whole).select("id", "version", "name", "text", "places"), firsts)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
