@@ -118,6 +118,13 @@ def text_runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         yield anchors[anchor[first]].view(np.int64), name.view(np.int64), rows[part], first - places[part] + starts[part], count
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that only a few texts at a time are copied into Python."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass") for t in column.to_pylist()]
 
@@ -168,7 +175,7 @@ def anchor_names(texts: DataFrame, firsts: np.ndarray) -> DataFrame:
     """``anchor`` for every run of the first copies."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(passes(firsts, batch.column("name").to_numpy())))
             for anchor, *_ in text_runs(text_bytes(batch.column("text"))):
                 yield pa.RecordBatch.from_arrays([pa.array(anchor)], ["anchor"])
@@ -180,7 +187,7 @@ def shared_runs(texts: DataFrame, firsts: np.ndarray, anchors: np.ndarray) -> Da
     """``anchor, run, id, place`` for the runs of the first copies whose anchor passes the filter."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(passes(firsts, batch.column("name").to_numpy())))
             ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
             for anchor, run, row, start, count in text_runs(text_bytes(batch.column("text"))):
@@ -193,7 +200,7 @@ def shared_runs(texts: DataFrame, firsts: np.ndarray, anchors: np.ndarray) -> Da
 
 def run_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``window, id, place`` for every single window of the runs listed in ``places``."""
-    for batch in batches:
+    for batch in slices(batches):
         texts = text_bytes(batch.column("text"))
         for text, doc, version, places in zip(texts, batch.column("id").to_pylist(), batch.column("version").to_pylist(),
                                               batch.column("places"), strict=True):
@@ -216,7 +223,7 @@ def cut_texts(texts: DataFrame, firsts: np.ndarray) -> DataFrame:
     """Removed byte ranges and a digest of the rest for each text: all of a later copy, else what ``places`` cover."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             first = passes(firsts, batch.column("name").to_numpy())
             for text, doc, version, places, original in zip(text_bytes(batch.column("text")), batch.column("id").to_pylist(),
