@@ -123,6 +123,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return ids.join(roots, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
+def mutual_reach(edges: DataFrame) -> DataFrame:
+    """Strongly connected components as ``(id, label)``: the least vertex that each vertex can reach and be reached from.
+
+    Each pass gives every vertex the least vertex that reaches it.  Members of one component agree in that mark, and the
+    marking vertex's own component is what reaches it back.  Components found so leave; only edges between
+    equally marked vertices go on, so one pass settles a component in every marked part at once.
+    """
+    rest = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    found = None
+    while True:
+        rest = _on_cycles(rest)
+        if rest.isEmpty():
+            break
+        marks = _spread_least(rest, vertices_of(rest).withColumn("label", F.col("id")))
+        alike = rest.join(marks.select(F.col("id").alias("src"), F.col("label").alias("mark")), "src").join(
+            marks.select(F.col("id").alias("dst"), F.col("label").alias("_m")), "dst").where("mark = _m").select("src", "dst")
+        back = alike.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        roots = marks.withColumn("label", F.when(F.col("id") == F.col("label"), F.col("label")))
+        group = _spread_least(back, roots).where("label IS NOT NULL")
+        found = group if found is None else found.unionByName(group)
+        done = group.select("id")
+        rest = cut_lineage(alike.join(done.withColumnRenamed("id", "src"), "src", "left_anti").join(
+            done.withColumnRenamed("id", "dst"), "dst", "left_anti"))
+    ids = vertices_of(edges)
+    if found is None:
+        return ids.withColumn("label", F.col("id"))
+    return ids.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def _on_cycles(edges: DataFrame) -> DataFrame:
+    """Drops edges from vertices that nothing leads to, or to vertices that lead nowhere, until none are left."""
+    n = edges.count()
+    while n:
+        sources, targets = edges.select(F.col("src").alias("dst")), edges.select(F.col("dst").alias("src"))
+        edges = cut_lineage(edges.join(targets, "src", "left_semi").join(sources, "dst", "left_semi").select("src", "dst"))
+        left = edges.count()
+        if left == n:
+            break
+        n = left
+    return edges
+
+
+def _spread_least(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each vertex's least label among its own and those of all vertices that reach it; null labels don't spread."""
+    while True:
+        ahead = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("new"))
+        least = F.least("label", "new")
+        step = cut_lineage(labels.join(ahead, "id", "left").select("id", least.alias("label"), (~least.eqNullSafe(F.col("label"))).alias("moved")))
+        labels = step.select("id", "label")
+        if step.where("moved").isEmpty():
+            return labels
+
+
 def _link_state(links: DataFrame) -> tuple:
     """Number of links and an order-free checksum of them: equal when a round changed nothing."""
     mixed = F.xxhash64("u", "v").cast("decimal(20,0)")

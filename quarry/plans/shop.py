@@ -8,7 +8,7 @@ an itemset is frequent when at least ceil(0.01 N) of the N baskets contain it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import patterns as pt
@@ -100,14 +100,50 @@ def monthly_item_sets(spark: SparkSession, folder: str) -> DataFrame:
                     "n_october", "n_november")
 
 
-def next_basket_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Multi-label scores of predicting each customer's last non-empty basket by the one before it."""
+def last_two_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """``customer_id, predicted, actual``: the item sets of each customer's last two non-empty baskets, in that order."""
     b = baskets(spark, folder).where(F.size("items") > 0)
     key = F.struct("placed_at", "basket_id")
     last = b.groupBy("customer_id").agg(F.max_by(F.struct("basket_id", "items"), key).alias("l"))
     rest = b.join(last.select("customer_id", F.col("l.basket_id").alias("basket_id")), ["customer_id", "basket_id"], "left_anti")
     prev = rest.groupBy("customer_id").agg(F.max_by("items", key).alias("predicted"))
-    pairs = prev.join(last.select("customer_id", F.col("l.items").alias("actual")), "customer_id").cache()
+    return prev.join(last.select("customer_id", F.col("l.items").alias("actual")), "customer_id")
+
+
+def next_item_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item of a last basket: how well the basket before it predicts the item, over all customers."""
+    sides = F.explode(F.array_union("predicted", "actual")).alias("item_id")
+    items = last_two_baskets(spark, folder).select(sides, "predicted", "actual").select(
+        "item_id", F.array_contains("predicted", F.col("item_id")).alias("p"), F.array_contains("actual", F.col("item_id")).alias("a"))
+    n = items.groupBy("item_id").agg(F.count_if(F.expr("p AND a")).alias("tp"), F.count_if(F.expr("p AND NOT a")).alias("fp"),
+                                     F.count_if(F.expr("a AND NOT p")).alias("fn")).where("tp + fn > 0")
+    share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return n.select("item_id", "tp", "fp", "fn", share(tp, tp + fp).alias("precision"), share(tp, tp + fn).alias("recall"),
+                    (2 * tp / (2 * tp + fp + fn)).alias("f1"))
+
+
+def reorder_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each customer's order is to the one before: Jaccard similarity of bags, so quantities count.
+    Repeated rows of an order count once; orders without items are skipped."""
+    order = ["customer_id", "placed_at", "basket_id"]
+    rows = table(spark, folder, "baskets").select(*order, F.array_sort(F.filter("items", lambda x: x.isNotNull())).alias("bag"))
+    items = rows.distinct().select(*order, F.explode(F.transform(
+        F.array_distinct("bag"), lambda x: F.struct(x.alias("item"), F.size(F.filter("bag", lambda y: y == x)).alias("n")))).alias("i"))
+    counts = items.groupBy(*order, F.col("i.item").alias("item")).agg(F.max("i.n").alias("n"))
+    bags = counts.groupBy(*order).agg(F.map_from_entries(F.collect_list(F.struct("item", "n"))).alias("bag"), F.sum("n").alias("n_items"))
+    w = Window.partitionBy("customer_id").orderBy("placed_at", "basket_id")
+    steps = bags.withColumn("last", F.lag(F.struct("basket_id", "bag", "n_items")).over(w)).where("last IS NOT NULL")
+    shared = F.aggregate(F.map_entries("bag"), F.lit(0).cast("long"), lambda s, e: s + F.least(
+        e["value"], F.coalesce(F.try_element_at("last.bag", e["key"]), F.lit(0))))
+    steps = steps.withColumn("shared", shared)
+    return steps.select(*order, F.col("last.basket_id").alias("previous_id"), "n_items",
+                        (F.col("shared") / (F.col("n_items") + F.col("last.n_items") - F.col("shared"))).alias("similarity"))
+
+
+def next_basket_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Multi-label scores of predicting each customer's last non-empty basket by the one before it."""
+    pairs = last_two_baskets(spark, folder).cache()
     labels = pairs.select(F.explode(F.array_union("predicted", "actual")).alias("i")).agg(
         F.countDistinct("i").alias("n_labels"))
     inter = F.size(F.array_intersect("predicted", "actual"))

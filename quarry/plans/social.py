@@ -99,6 +99,13 @@ def adult_subgraph_top(spark: SparkSession, folder: str, k: int = 10) -> DataFra
         F.col("id").alias("person_id"), "name", "age", "rank")
 
 
+def mutual_reach_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of members who can all reach each other along follows, named by their least id, with their size."""
+    groups = g.mutual_reach(_edges(spark, folder))
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, "label").select(F.col("id").alias("person_id"), F.col("label").alias("group_id"), "size")
+
+
 def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many vertices (all members plus ids in edges) have each total degree, zero included."""
     e = _edges(spark, folder)
