@@ -8,23 +8,20 @@ from quarry.llm import line_dedup
 
 
 def by_search(rows, least):
-    seen, out = {}, {}
-    for doc, text in rows:
-        lines = (text or "").split("\n")
-        gone = set()
-        for i in range(len(lines)):
-            if not lines[i].split():
-                continue
-            words, j = len(lines[i].split()), i
-            while words < least and j + 1 < len(lines):
-                j += 1
-                words += len(lines[j].split())
-            if words >= least:
-                key = tuple(" ".join(x.split("\t")).strip() for x in lines[i: j + 1] if x.split())
-                if seen.setdefault(key, (doc, i)) != (doc, i):
-                    gone.update(range(i, j + 1))
-        out[doc] = None if text is None else text if not gone else "\n".join(x for k, x in enumerate(lines) if k not in gone)
-    return out
+    """Compares every two places and cuts the later one of all maximal equal runs that are long enough."""
+    lines = [(doc, i, " ".join(x.split("\t")).strip()) for doc, text in rows for i, x in enumerate((text or "").split("\n")) if x.split()]
+    gone, above = set(), {}
+    for p, (doc, _, content) in enumerate(lines):
+        runs = {}
+        for q in range(p):
+            if lines[q][2] == content:
+                joined = p and q and lines[p - 1][0] == doc and lines[q - 1][0] == lines[q][0]
+                start, words = above.get(q - 1, (p, 0)) if joined else (p, 0)
+                runs[q] = start, words + len(content.split())
+                if runs[q][1] >= least:
+                    gone.update((doc, i) for i in range(lines[start][1], lines[p][1] + 1))
+        above = runs
+    return {doc: text and "\n".join(x for i, x in enumerate(text.split("\n")) if (doc, i) not in gone) for doc, text in rows}
 
 
 @pytest.mark.parametrize("least", [6, 20])
@@ -47,6 +44,13 @@ def test_matches_direct_search(spark, least):
     assert {r.doc_id: r.text for r in got.collect()} == by_search(rows, least)
 
 
+def test_short_lines_at_the_end_of_a_run(spark):
+    passage = "\n".join(" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 60), ("b", 30), ("c", 10)))
+    rows = [(1, passage), (2, f"new start\n{passage}\nnew end"), (3, passage.rsplit("\n", 1)[0] + "\nother end")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, passage), (2, "new start\nnew end"), (3, "other end")]
+
+
 def test_long_single_line_and_missing_ids(spark):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(1, text), (1, text), (2, f"new start\n{text}\nnew end"), (None, text)]
