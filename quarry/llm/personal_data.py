@@ -29,6 +29,8 @@ LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwx
 LOOKALIKES = dict(zip("АВЕЅІЈКМНОРСТХУаеѕіјорсхуԁԛԝһΑΒΕΖΗΙΚΜΝΟΡΤΥΧοντ", "ABESIJKMHOPCTXYaesijopcxydqwhABEZHIKMNOPTYXovt", strict=True))
 #: Full-width forms of the printable ASCII characters, and other signs for "at" and "dot".
 LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)} | {"﹫": "@", "。": ".", "․": ".", "‐": "-", "‑": "-", " ": " "}
+#: Letters that match "i", "k" and "s" when case is ignored.
+LOOKALIKES |= {"\u0130": "I", "\u0131": "i", "\u017f": "s", "\u212a": "K"}
 INVISIBLE = "­​‌‍⁠﻿"
 #: Number words of English, Spanish, French and German for each digit.
 SPELLED = {
@@ -49,9 +51,12 @@ REWRITE = re.compile(
     rf"|(?P<plus>\bplus\s+(?={NUMBER}\b|[0-9]))"
     rf"|(?P<digit>\b{NUMBER}\b)"
     rf"|(?P<gone>[{INVISIBLE}])", re.IGNORECASE)
-#: Without any of these a text holds no disguise that could complete a match.
+#: Without any of these a text holds no disguise that could complete a match.  The first is for lower-case text, the
+#: second for the text as it is.  A spelled digit needs another digit beside it, or letters that no address can hold.
 HINT = re.compile(rf"[\[({{<]\s*{AT}\s*[\])}}>]|\b(?:dot|punto|point|punkt)\b|[\[({{<]\s*\.\s*[\])}}>]|\s@|@\s"
-                  rf"|\b{NUMBER}[\s.-]+{NUMBER}\b|[{INVISIBLE}{re.escape(''.join(LOOKALIKES))}]")
+                  rf"|\bplus\s+(?:{NUMBER}\b|[0-9])|\b{NUMBER}\b[\s().+-]+(?:{NUMBER}\b|[0-9])|[0-9][\s().+-]+{NUMBER}\b"
+                  rf"|\b(?:{'|'.join(w for w in SPELLED if not w.isascii())})\b")
+ODD = re.compile(f"[{INVISIBLE}{re.escape(''.join(LOOKALIKES))}]")
 TABLE = str.maketrans(LOOKALIKES)
 
 
@@ -112,7 +117,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
 def disguised(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that show only after rewriting and touch none of the ``known`` ones."""
-    if not HINT.search(text.lower()):
+    if not HINT.search(text.lower()) and (text.isascii() or not ODD.search(text)):
         return []
     plain, starts, ends = rewrite(text)
     taken = sorted((s, e) for s, _, e in known)

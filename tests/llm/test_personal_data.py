@@ -41,6 +41,10 @@ def test_disguises_map_back_to_their_source():
         "it is jоhn@exаmple.com here": ("email", "jоhn@exаmple.com"),
         "host 10 dot 0 dot 0 dot 7 is up": ("ip", "10 dot 0 dot 0 dot 7"),
         "call plus one five five five zero one two three four five now": ("phone", "plus one five five five zero one two three four five"),
+        "call plus 44 20 7946 0958 now": ("phone", "plus 44 20 7946 0958"),
+        "call +1 555 two 34 5678 now": ("phone", "+1 555 two 34 5678"),
+        "call +1 555 \u017fix 34 5678 now": ("phone", "+1 555 \u017fix 34 5678"),
+        "ask info@\u041aMAIL.com today": ("email", "info@\u041aMAIL.com"),
         "see ａｎｎ＠ｍａｉｌ．ｎｅｔ ok": ("email", "ａｎｎ＠ｍａｉｌ．ｎｅｔ"),
     }
     for text, (kind, source) in cases.items():
@@ -49,6 +53,17 @@ def test_disguises_map_back_to_their_source():
         assert (kind, source) in spans, (text, spans)
 
 
+def test_no_disguise_is_skipped(monkeypatch):
+    rng = random.Random(2)
+    parts = ["plus", "+", "two", "Zéro", "fünf", "one", "7", "555", "1234", "dot", "[.]", ".", "at", "(at)", "@", "ann", "mail", "com", "pt", "\u041a", "\u200b",
+             "-", "(", ")", "4111 1111 1111 111"]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", " "]) for _ in range(rng.randint(3, 14))) for _ in range(30_000)]
+    found = [pd.disguised(text, sorted(pd.identifiers(text))) for text in texts]
+    monkeypatch.setattr(pd, "HINT", re.compile(""))
+    for text, spans in zip(texts, found, strict=True):
+        assert spans == pd.disguised(text, sorted(pd.identifiers(text))), text
+
+
 def test_prose_is_left_alone():
     for text in ("We met at noon. The dot on the map is one of two.", "Look at the point of it", "one two three go", ""):
         assert pd.disguised(text, []) == []
