@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.top_level_domains import NAMES
 from quarry.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,9 +43,11 @@ SPELLED = {
 }
 AT, DOT = r"(?:at|arroba|arobase|ät|@)", r"(?:dot|punto|point|punkt|\.)"
 NUMBER = r"(?:%s)" % "|".join(sorted(SPELLED, key=len, reverse=True))
-ENDINGS = r"(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|us|ch|at|it|nl|mx|ar|ca)"
+#: Domain endings that in prose are common words after "dot" or "point".
+WORDS = frozenset("am as be by do here how in is like me my new no now one so to you".split())
+ENDINGS = r"(?:%s)" % "|".join(name for name in NAMES if name not in WORDS)
 BARE_DOT = r"\s+(?:dot|punto|point|punkt)\s+"
-#: What the transducer rewrites.  A bare "at" counts only before a name with a spelled dot and a common domain ending.
+#: What the transducer rewrites.  A bare "at" counts only before a name with a spelled dot and a domain ending.
 REWRITE = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+(?:at|arroba|arobase)\s+(?=[\w-]+(?:{BARE_DOT}[\w-]+)*{BARE_DOT}{ENDINGS}\b)|\s+@\s*|@\s+)"
     rf"|(?P<dot>\s*[\[({{<]\s*{DOT}\s*[\])}}>]\s*|{BARE_DOT})"

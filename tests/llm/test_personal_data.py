@@ -45,6 +45,8 @@ def test_disguises_map_back_to_their_source():
         "call +1 555 two 34 5678 now": ("phone", "+1 555 two 34 5678"),
         "call +1 555 \u017fix 34 5678 now": ("phone", "+1 555 \u017fix 34 5678"),
         "ask info@\u041aMAIL.com today": ("email", "info@\u041aMAIL.com"),
+        "ana at example dot pt": ("email", "ana at example dot pt"),
+        "bob at example dot dev": ("email", "bob at example dot dev"),
         "see ａｎｎ＠ｍａｉｌ．ｎｅｔ ok": ("email", "ａｎｎ＠ｍａｉｌ．ｎｅｔ"),
     }
     for text, (kind, source) in cases.items():
@@ -65,7 +67,7 @@ def test_no_disguise_is_skipped(monkeypatch):
 
 
 def test_prose_is_left_alone():
-    for text in ("We met at noon. The dot on the map is one of two.", "Look at the point of it", "one two three go", ""):
+    for text in ("We met at noon. The dot on the map is one of two.", "Look at the point of it", "Look at this point in time", "one two three go", ""):
         assert pd.disguised(text, []) == []
 
 
