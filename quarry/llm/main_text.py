@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,10 +24,14 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]
 NAMES = re.compile(r"""\b(class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+                   "strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover none mprescripts semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no page text.
-SKIPPED = frozenset("script style noscript template textarea title svg math iframe object select button".split())
+#: Elements that hold no tags: everything up to their end tag is left out.
+RAW = frozenset("script style textarea title".split())
+#: Elements whose content is no page text.  It is left out when their end tag comes, so one that is never closed hides nothing.
+HIDDEN = frozenset("noscript template svg iframe object select button annotation annotation-xml".split())
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "menu nav ol p pre section table ul".split())
@@ -79,11 +84,50 @@ class Reader:
             self.blocks.append(Block(text, above, min(1.0, self.linked / len(text)), label))
         self.parts, self.linked = [], 0
 
+    def state(self) -> tuple[int, list[str], int, int]:
+        return len(self.blocks), self.parts, len(self.parts), self.linked
+
+    def restore(self, state: tuple[int, list[str], int, int]) -> None:
+        """Forget all text since ``state``."""
+        count, self.parts, held, self.linked = state
+        del self.blocks[count:], self.parts[held:]
+
+
+@dataclass
+class Stack:
+    """The open elements, each with the features above its text and a given label, and where those of each name are."""
+
+    names: list[str] = field(default_factory=lambda: [""])
+    inner: list[tuple[frozenset[str], str | None]] = field(default_factory=lambda: [(frozenset(), None)])
+    places: defaultdict[str, list[int]] = field(default_factory=lambda: defaultdict(list))
+
+    def last(self, names: tuple[str, ...]) -> int:
+        """Place of the innermost open element with one of the names, or 0."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=0)
+
+    def open(self, name: str, attributes: str) -> None:
+        (above, label), own = self.inner[-1], {f"<{name}>"}
+        for key, *values in NAMES.findall(attributes):
+            value = "".join(values)
+            if key.lower() == "data-label":
+                label = value
+            else:
+                own.update(part.lower() for part in NAME_PARTS.findall(value))
+        self.places[name].append(len(self.names))
+        self.names.append(name)
+        self.inner.append((above | own, label))
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all within it."""
+        for name in self.names[place:]:
+            self.places[name].pop()
+        del self.names[place:], self.inner[place:]
+
 
 def page_blocks(page: str | None) -> list[Block]:
     """Leaf blocks of a page in order; scripts, styles, markup and comments hold none."""
-    page, reader, at = page or "", Reader(), 0
-    stack: list[tuple[str, frozenset[str], str | None]] = [("", frozenset(), None)]
+    page, reader, stack, at = page or "", Reader(), Stack(), 0
+    hidden: dict[int, tuple] = {}
     links = 0
     while True:
         tag = TOKEN.search(page, at)
@@ -92,39 +136,44 @@ def page_blocks(page: str | None) -> list[Block]:
             reader.parts.append(text)
             reader.linked += len(text) if links else 0
         if not tag:
-            reader.close(*stack[-1][1:])
+            reader.close(*stack.inner[-1])
             return reader.blocks
         at = tag.end()
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
-        if name in SKIPPED and not closing:
+        if not closing and tag[3].endswith("/") and (name in ("svg", "math") or stack.places["svg"] and name not in VOID):
+            continue
+        if name in RAW and not closing:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
+        if name in HIDDEN:
+            place = stack.last((name,))
+            if not closing:
+                hidden[len(stack.names)] = reader.state(), links
+                stack.open(name, tag[3])
+            elif place:
+                state, links = hidden[place]
+                reader.restore(state)
+                stack.close(place)
+            continue
         if name in INLINE:
             links = max(0, links + (-1 if closing else 1)) if name == "a" else links
             continue
         if name == "br":
             reader.parts.append(" ")
             continue
-        reader.close(*stack[-1][1:])
+        reader.close(*stack.inner[-1])
         links = 0
         if closing:
-            depth = next((k for k in range(len(stack) - 1, max(0, len(stack) - 200), -1) if stack[k][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            place = stack.last((name,))
+            if place:
+                stack.close(place)
         elif name not in VOID:
-            if stack[-1][0] == "p" and name in ENDS_PARAGRAPH or stack[-1][0] == name == "li":
-                stack.pop()
-            own, label = {f"<{name}>"}, stack[-1][2]
-            for key, *values in NAMES.findall(tag[3]):
-                value = "".join(values)
-                if key.lower() == "data-label":
-                    label = value
-                else:
-                    own.update(part.lower() for part in NAME_PARTS.findall(value))
-            stack.append((name, stack[-1][1] | own, label))
+            if stack.names[-1] == "p" and name in ENDS_PARAGRAPH or stack.names[-1] == name == "li":
+                stack.close(len(stack.names) - 1)
+            stack.open(name, tag[3])
 
 
 def lay_out(article: list[str], others: list[str], rng: np.random.Generator) -> str:

@@ -21,6 +21,15 @@ def test_blocks():
     assert mt.page_blocks(None) == mt.page_blocks("") == mt.page_blocks("<p> </p>") == []
 
 
+def test_hidden_elements_take_only_their_own_text():
+    texts = lambda page: [b.text for b in mt.page_blocks(page)]
+    for tag in ("<svg/>", '<svg class="x" />', "<math/>", "<svg><title/><path d='x'/></svg>", "<button>no <p>no</p></button>", "<select><option>no</select>"):
+        assert texts(f"<p>be{tag}fore</p>{tag}<article><p>Text.</p></article>") == ["before", "Text."], tag
+    for tag in ("object", "button", "select"):
+        assert texts(f"<{tag}><article><p>Text.</p></article><{tag}>no</{tag}><p>More.") == ["Text.", "More."]
+    assert texts("<p>where <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p>") == ["where x=1 holds"]
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(1)
     for _ in range(30):
