@@ -35,6 +35,10 @@ HIDDEN = frozenset("noscript template svg iframe object select button annotation
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "menu nav ol p pre section table ul".split())
+#: Start tags that end open elements whose end tag can be omitted: those elements, and what they are looked for within.
+CELLS, GROUPS, LISTS = ("td", "th"), ("thead", "tbody", "tfoot"), ("ul", "ol", "menu")
+ENDS = {"li": (("li",), LISTS), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "td": (CELLS, ("table",)), "th": (CELLS, ("table",)),
+        "tr": ((*CELLS, "tr"), ("table",))} | dict.fromkeys(GROUPS, ((*CELLS, "tr", *GROUPS), ("table",)))
 TRAIN_PAGES = 300
 #: Labelled pages longer than this are left out of training.
 TRAIN_CHARS = 50_000
@@ -171,8 +175,11 @@ def page_blocks(page: str | None) -> list[Block]:
             if place:
                 stack.close(place)
         elif name not in VOID:
-            if stack.names[-1] == "p" and name in ENDS_PARAGRAPH or stack.names[-1] == name == "li":
+            if stack.names[-1] == "p" and name in ENDS_PARAGRAPH:
                 stack.close(len(stack.names) - 1)
+            ended, within = ENDS.get(name, ((), ()))
+            while (place := stack.last(ended)) > stack.last(within):
+                stack.close(place)
             stack.open(name, tag[3])
 
 
@@ -196,7 +203,8 @@ def lay_out(article: list[str], others: list[str], rng: np.random.Generator) ->
     body = []
     for k, text in enumerate(article):
         tag = "h1" if k == 0 else ("p", "p", "p", "p", "h2", "li", "blockquote", "div", "pre", "td")[rng.integers(10)]
-        body.append(f"<{tag}>{html.escape(text)}</{tag}>")
+        block = f"<{tag}>{html.escape(text)}</{tag}>"
+        body.append(f"<table><tr>{block}</tr></table>" if tag == "td" else block)
         if rng.random() < 0.08:
             body.append(aside(OTHER_PLACES))
     if rng.random() < 0.3:

@@ -30,6 +30,16 @@ def test_hidden_elements_take_only_their_own_text():
     assert texts("<p>where <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p>") == ["where x=1 holds"]
 
 
+def test_omitted_end_tags():
+    for start, cell, end in (("<table>", "<tr><td>a<td><p>b", "</table>"), ("<dl>", "<dt>a<dd>b", "</dl>"), ("<ul>", "<li><p>a<li>b", "</ul>")):
+        blocks = mt.page_blocks(f"<aside>{start}{cell * 300}{end}</aside><article>Text.</article>")
+        assert len(blocks) == 601 and blocks[-1].above == {"<article>"}
+    deep = mt.page_blocks(f"<aside>{'<div>' * 500}a</aside><article>Text.</article>")
+    assert deep[-1].above == {"<article>"}
+    nested = mt.page_blocks("<table><tr><td class=out><table><tr><td>a<td>b</table>c<td>d</table>")
+    assert [(b.text, "out" in b.above) for b in nested] == [("a", True), ("b", True), ("c", True), ("d", False)]
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(1)
     for _ in range(30):
