@@ -214,21 +214,15 @@ def common_words(values: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     return values.where(F.col("seen") >= 1 << least), values.where(F.col("seen") < 1 << least)
 
 
-def score_documents(documents: DataFrame, model_file: str | None = None, frequent: int = FREQUENT) -> DataFrame:
-    """One row per row of ``documents``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
-
-    ``base_score`` is the log10 likelihood under smoothed word frequencies, ``score`` the log10 probability
-    under the lattice model.  Null and empty texts consist of the end token.  Words are joined by a
-    64-bit hash.
-    """
-    counts = stage_table(word_counts(documents), "words")
-    values, total = word_values(counts, fit_pieces(counts, vocabulary_weights(model_file)))
-    common, rare = common_words(values, frequent)
+def text_rows(documents: DataFrame, common: DataFrame) -> DataFrame:
+    """For each text a row with its number of tokens and the sums over ``common`` words, and for each other word a row with
+    its hash as ``key`` and no tokens.  The key of the sums is the number of the text, which spreads them over all tasks
+    of a join."""
     known = common.orderBy("key").select("key", "known", "base", "score").toArrow()
     keys, *columns = (c.to_numpy() for c in known.columns)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the sums over common words for each text, and a row with a key for each other word."""
+        """The rows of a batch of texts."""
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -244,18 +238,32 @@ def score_documents(documents: DataFrame, model_file: str | None = None, frequen
                 sums = [np.bincount(text[found], c[place[found]], len(texts)).astype(float) for c in columns]
                 ids = part.column("row")
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.nulls(len(texts), pa.int64()), pa.array(sizes), *map(pa.array, sums)], SUMS.names)
+                    [ids, ids.field("row"), pa.array(sizes), *map(pa.array, sums)], SUMS.names)
                 others = ids.take(pa.array(text[~found]))
                 zeros = np.zeros(len(others))
                 yield pa.RecordBatch.from_arrays(
                     [others, pa.array(hashes[~found]), pa.array(zeros.astype(np.int64)), *[pa.array(zeros)] * 3], SUMS.names)
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = numbered.select(F.struct("row", "doc_id").alias("row"), "text").mapInArrow(
+    return numbered.select(F.struct("row", "doc_id").alias("row"), "text").mapInArrow(
         add_up, "row struct<row:bigint,doc_id:bigint>, key long, n_tokens long, known double, base double, score double")
+
+
+def score_documents(documents: DataFrame, model_file: str | None = None, frequent: int = FREQUENT) -> DataFrame:
+    """One row per row of ``documents``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
+
+    ``base_score`` is the log10 likelihood under smoothed word frequencies, ``score`` the log10 probability
+    under the lattice model.  Null and empty texts consist of the end token.  Words are joined by a
+    64-bit hash.
+    """
+    counts = stage_table(word_counts(documents), "words")
+    values, total = word_values(counts, fit_pieces(counts, vocabulary_weights(model_file)))
+    common, rare = common_words(values, frequent)
+    parts = text_rows(documents, common)
     rare = rare.select("key", *[F.col(c).alias(f"rare_{c}") for c in ("known", "base", "score")])
     sums = [F.sum(F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))).alias(c) for c in ("known", "base", "score")]
-    scored = parts.join(rare, "key", "left").groupBy("row").agg(F.sum("n_tokens").alias("n_tokens"), *sums)
+    joined = parts.join(rare, (parts["key"] == rare["key"]) & (parts["n_tokens"] == 0), "left")
+    scored = joined.groupBy("row").agg(F.sum("n_tokens").alias("n_tokens"), *sums)
     return scored.select(
         "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "n_tokens", F.col("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

@@ -49,3 +49,10 @@ def test_scores(spark):
 
 def test_empty_table(spark):
     assert likelihood.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sums_of_texts_share_no_key(spark):
+    documents = spark.createDataFrame([(i, f"common word{i}") for i in range(50)], "doc_id long, text string")
+    common = spark.createDataFrame([], "key long, known double, base double, score double")
+    rows = likelihood.text_rows(documents, common).where("n_tokens > 0").collect()
+    assert len({r.key for r in rows}) == len(rows) == 50
