@@ -36,6 +36,15 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame
     )
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` over the configured number of shuffle partitions, for steps that make many rows out of each.
+
+    Adaptive execution merges partitions by the size of their input, which such a step exceeds many times
+    over; a stated number of partitions is kept as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], value: str, ts: str) -> DataFrame:
     """One row per key with the value of the latest ``ts`` (equal times: the greater value)."""
     return df.groupBy(*keys).agg(
