@@ -8,60 +8,37 @@ as many sequences as fit the token budget.
 
 from __future__ import annotations
 
-import base64
-import os
-
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.tokens import ByteTokenizer, rank_file
 from quarry.session import stage_table
 from quarry.sources.tables import table
 
 CONTEXT = 2048
 BUCKETS = 12
 BATCH_TOKENS = 65536
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Rows numbered by one task when batches are formed.
 SLOT_ROWS = 100_000
-#: Characters tokenized at once; texts are cut before white space, where the split pattern cuts too.
-PIECE_CHARS = 1 << 16
 
 
 def token_count(text: Column, ranks_file: str | None = None) -> Column:
     """Number of byte-level BPE tokens of a text (null: 0).  ``ranks_file`` is a tiktoken rank file,
     by default the 50k vocabulary in the folder named by TOKENIZER_DIR; it is read once, by the caller."""
-    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        content = file.read()
+    content = rank_file(ranks_file)
     loaded = []
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         if not loaded:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-            loaded.append(tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
-        encode = loaded[0].encode_ordinary
-        return pa.array([sum(len(encode(p)) for p in pieces(t.as_py() or "")) for t in texts], pa.int64())
+            loaded.append(ByteTokenizer(content))
+        return pa.array([len(loaded[0].encode(t.as_py() or "")) for t in texts], pa.int64())
 
     return count(text)
 
 
-def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
-    """The text cut between a visible character and a space every ``size`` characters or a little later."""
-    out, at = [], 0
-    while len(text) - at > size:
-        cut = text.find(" ", at + size)
-        while cut > 0 and text[cut - 1].isspace():
-            cut = text.find(" ", cut + 1)
-        if cut < 0:
-            break
-        out.append(text[at:cut])
-        at = cut
-    return [*out, text[at:]]
-
-
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Padded lengths, ascending, for which padding every sequence up to the next one adds the fewest
     tokens.  ``lengths`` ascend; at most ``buckets`` boundaries are used and the longest length is one."""

@@ -1,13 +1,15 @@
 """Bucket boundaries against trying all of them, and batches that hold every token once."""
 
 import itertools
+import os
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from quarry.llm import packing
+from quarry.llm import packing, tokens
 
 
 def padding(bounds, lengths, counts):
@@ -48,11 +50,21 @@ def test_batches_hold_every_token_once(spark, monkeypatch):
 
 def test_tokens_do_not_depend_on_pieces(spark):
     text = "Some words, and  spaces \n then more. " * 40
-    assert "".join(packing.pieces(text, 50)) == text and len(packing.pieces(text, 50)) > 10
+    assert "".join(tokens.pieces(text, 50)) == text and len(tokens.pieces(text, 50)) > 10
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     whole = {r.doc_id: r.n_tokens for r in packing.pack_documents(docs).collect()}
     assert whole[1] > 300 and whole[2] == whole[3] == 0
 
 
+def test_long_runs_are_tokenized_like_short_ones():
+    """Texts made up for the test, with runs of one character that the split pattern alone cannot take."""
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ours = tokens.ByteTokenizer(tokens.rank_file())
+    for blank in (" ", "\n", "\t ", "\u2003"):
+        for text in (f"a word{blank * 12_000}and more", f"end{blank * 12_000}", f"{blank * 12_000}.", f"a {blank * 12_000}\nb" * 2):
+            assert ours.encode(text) == reference.encode(text, add_special_tokens=False).ids
+    assert len(ours.encode(" " * 1_000_000)) > 1000 and len(ours.encode("7" * 1_000_000)) > 1000
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
