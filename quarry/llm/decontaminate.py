@@ -12,6 +12,9 @@ where ``half`` is at least the longest item, so every item that occurs in a text
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,10 @@ MIN_SCORE = 0.5
 MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
-#: Items are indexed in parts of at most this many, each sent to the tasks on its own, so that no part outgrows a task.
+#: Items are indexed in parts of at most this many, so that the blocks of a part stay small.
 INDEX_ITEMS = 512
+#: Indexes searched in one pass over the documents.  Bounds what is sent to a task; larger benchmarks take further passes.
+PASS_INDEXES = 128
 BLOCKS = 64
 MIN_HALF = 64
 #: Bytes of text matched at once.
@@ -128,7 +133,7 @@ class ItemIndex:
         """For each text the items found in it, each once with its best passage."""
         words = [words_of(t) for t in texts]
         out: list[dict[int, dict]] = [{} for _ in texts]
-        if not self.ids:
+        if not self.ids or not any(words):
             return [[] for _ in texts]
         sizes = np.array([len(w) for w in words])
         halves = -(-sizes // self.half)
@@ -158,45 +163,45 @@ class ItemIndex:
         return [list(x.values()) for x in out]
 
 
-def build_indexes(benchmark: DataFrame, size: int = INDEX_ITEMS) -> list[ItemIndex]:
-    """Indexes over all items, each of at most ``size``; null and empty items hold nothing to leak."""
-    rows = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").where("text is not null").toLocalIterator()]
-    return [ItemIndex(rows[at: at + size]) for at in range(0, len(rows), size)]
+def build_indexes(benchmark: DataFrame, size: int = INDEX_ITEMS, together: int = PASS_INDEXES) -> Iterator[list[ItemIndex]]:
+    """Indexes over all items, each of at most ``size``, in lists of at most ``together``; null and empty items hold nothing
+    to leak."""
+    rows = ((r.item_id, r.text) for r in benchmark.select("item_id", "text").where("text is not null").toLocalIterator())
+    while part := list(islice(rows, size * together)):
+        yield [ItemIndex(part[at: at + size]) for at in range(0, len(part), size)]
 
 
-def leaked_items(index: ItemIndex, text: Column) -> Column:
-    """Array of the index's items that leaked into each text."""
+def leaked_items(indexes: list[ItemIndex], text: Column) -> Column:
+    """Array of the items of all indexes that leaked into each text."""
 
     @F.arrow_udf(LEAK)
     def search(texts: pa.Array) -> pa.Array:
         found, part, held = [], [], 0
-        for text in texts:
+        for k, text in enumerate(texts, 1):
             part.append(text.as_py())
             held += len(part[-1] or "")
-            if held >= SLICE_BYTES:
-                found += index.leaks(part)
+            if held >= SLICE_BYTES or k == len(texts):
+                found += [sum(leaks, []) for leaks in zip(*(index.leaks(part) for index in indexes), strict=True)]
                 part, held = [], 0
-        return pa.array(found + index.leaks(part), type=LEAK_ARROW)
+        return pa.array(found, type=LEAK_ARROW)
 
     return search(text)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, score, question_overlap, answer_overlap``: one row per document row and leaked item."""
-    found = None
-    for index in build_indexes(benchmark):
-        part = documents.select("doc_id", F.explode(leaked_items(index, F.col("text"))).alias("leak")).select("doc_id", "leak.*")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        empty = F.from_json(F.lit("[]"), LEAK)
-        return documents.select("doc_id", F.explode(empty).alias("leak")).select("doc_id", "leak.*")
-    return found
+    """``doc_id, item_id, score, question_overlap, answer_overlap``: one row per document row and leaked item.
+
+    Null and empty texts hold no item; repeated documents and items each count, null ids are kept.
+    """
+    parts = [documents.select("doc_id", F.explode(leaked_items(indexes, F.col("text"))).alias("leak")) for indexes in build_indexes(benchmark)]
+    none = documents.select("doc_id", F.explode(F.from_json(F.lit("[]"), LEAK)).alias("leak"))
+    return reduce(DataFrame.unionByName, parts or [none]).select("doc_id", "leak.*")
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without the rows that hold a test item; columns are unchanged."""
-    for index in build_indexes(benchmark):
-        documents = documents.where(F.size(leaked_items(index, documents["text"])) == 0)
+    """``documents`` without the rows that hold a test item; columns are unchanged, and null texts and repeated rows stay."""
+    for indexes in build_indexes(benchmark):
+        documents = documents.where(F.size(leaked_items(indexes, documents["text"])) == 0)
     return documents
 
 

@@ -53,7 +53,20 @@ def test_planted_leaks(spark):
 def test_items_in_several_indexes(spark):
     _, _, items = items_and_words(3, 20)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    assert [len(i.ids) for i in dc.build_indexes(benchmark, 8)] == [8, 8, 4]
+    assert [[len(i.ids) for i in part] for part in dc.build_indexes(benchmark, 8, 2)] == [[8, 8], [4]]
+
+
+def test_several_indexes_and_very_long_texts(spark, monkeypatch):
+    """The last text of a batch is over the size at which texts are searched."""
+    build = dc.build_indexes
+    monkeypatch.setattr(dc, "build_indexes", lambda benchmark: build(benchmark, 8, 2))
+    rng, words, items = items_and_words(3, 20)
+    filler = " ".join(rng.choice(words) for _ in range(200_000))
+    docs = [(0, items[3][1]), (1, None), (2, filler), (3, f"{filler} {items[12][1]} {items[19][1]}"), (4, "7" * 1_200_000), (5, " " * 1_200_000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in dc.find_leaks(frame, benchmark).collect()) == [(0, 3), (3, 12), (3, 19)]
+    assert dc.ItemIndex(items).leaks([]) == [] and dc.ItemIndex(items).leaks(["", None]) == [[], []]
 
 
 def test_empty_tables(spark):
