@@ -21,7 +21,7 @@ from quarry.sources.tables import table
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -46,11 +46,13 @@ NUMBER = r"(?:%s)" % "|".join(sorted(SPELLED, key=len, reverse=True))
 #: Domain endings that in prose are common words after "dot" or "point".
 WORDS = frozenset("am as be by do here how in is like me my new no now one so to you".split())
 ENDINGS = r"(?:%s)" % "|".join(name for name in NAMES if name not in WORDS)
-BARE_DOT = r"\s+(?:dot|punto|point|punkt)\s+"
+#: Patterns start at the first blank of a run, so that a long run is read once.
+BLANKS = r"(?<!\s)\s+"
+BARE_DOT = rf"{BLANKS}(?:dot|punto|point|punkt)\s+"
 #: What the transducer rewrites.  A bare "at" counts only before a name with a spelled dot and a domain ending.
 REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+(?:at|arroba|arobase)\s+(?=[\w-]+(?:{BARE_DOT}[\w-]+)*{BARE_DOT}{ENDINGS}\b)|\s+@\s*|@\s+)"
-    rf"|(?P<dot>\s*[\[({{<]\s*{DOT}\s*[\])}}>]\s*|{BARE_DOT})"
+    rf"(?P<at>(?:{BLANKS})?[\[({{<]\s*{AT}\s*[\])}}>]\s*|{BLANKS}(?:at|arroba|arobase)\s+(?=[\w-]+(?:{BARE_DOT}[\w-]+)*{BARE_DOT}{ENDINGS}\b)|{BLANKS}@\s*|@\s+)"
+    rf"|(?P<dot>(?:{BLANKS})?[\[({{<]\s*{DOT}\s*[\])}}>]\s*|{BARE_DOT})"
     rf"|(?P<plus>\bplus\s+(?={NUMBER}\b|[0-9]))"
     rf"|(?P<digit>\b{NUMBER}\b)"
     rf"|(?P<gone>[{INVISIBLE}])", re.IGNORECASE)
@@ -87,7 +89,7 @@ def identifiers(text: str) -> Iterator[tuple[int, int, int]]:
     for start, end in emails(text):
         yield start, 0, end
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or "0") <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             yield m.start(), 1, m.end()
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

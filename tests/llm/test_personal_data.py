@@ -4,6 +4,7 @@ All names, numbers and addresses are made up for the test."""
 import hashlib
 import random
 import re
+import time
 
 from quarry.llm import personal_data as pd
 
@@ -81,3 +82,13 @@ def test_rows(spark):
     assert full[0].base_sha256 == hashlib.sha256(b"email:0:6,ip:7:14").hexdigest()
     assert full[0].spans == "email:0:6,ip:7:14,email:18:35"
     assert {r.base_sha256 for r in got if r.doc_id != 1} == {hashlib.sha256(b"").hexdigest()}
+
+
+def test_very_long_runs_take_no_longer_than_their_length(spark):
+    """Texts made up for the test: one disguised address beside a long run of one character."""
+    runs = [" ", "\n", "7", "a", "1.", "[ ", "x at "]
+    docs = spark.createDataFrame([(k, f"bob (at) example (dot) com {run * 200_000}") for k, run in enumerate(runs)], "doc_id long, text string")
+    start = time.monotonic()
+    assert all("email:0:" in r.spans for r in pd.find_personal_data(docs).collect())
+    assert time.monotonic() - start < 60
+    assert pd.find_personal_data(docs.limit(0)).count() == 0
