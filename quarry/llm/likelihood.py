@@ -34,6 +34,8 @@ BYTE_WEIGHT = 1e-3
 END = b""
 #: Words looked up inside the tasks, most frequent first; all others are joined.  Bounds what tasks are sent.
 FREQUENT = 500_000
+#: Words are handled together up to this many characters; longer ones on their own.
+LONG_WORD = 256
 #: Distinct words counted in a task before they are passed on.
 COUNTED = 300_000
 SUMS = pa.schema([("row", pa.struct([("row", pa.int64()), ("doc_id", pa.int64())])), ("key", pa.int64()), ("n_tokens", pa.int64()),
@@ -78,17 +80,49 @@ class PieceLattice:
             np.logaddexp(alpha[j], alpha[i] + log, out=alpha[j])
         return alpha
 
+    def long_word(self, word: str, block: int = 1 << 16) -> float:
+        """Log weight of all segmentations of one very long word.  Only the arcs that exist are followed, found for ``block``
+        starts at a time, so time and memory grow in proportion to the word."""
+        letters = np.frombuffer(f"{START}{word}".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+        spelled = self.byte * (1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))
+        reached = [0.0] + [-math.inf] * (self.longest + 1)  # log weights of the prefixes ahead, by length modulo the list's size
+        ring = len(reached)
+        for at in range(0, len(letters), block):
+            starts = np.arange(at, min(at + block, len(letters)))
+            code, found = np.zeros(len(starts), dtype=np.uint64), []
+            for size in range(1, self.longest + 1):
+                starts = starts[starts + size <= len(letters)]
+                code = (code[: len(starts)] + letters[starts + size - 1] + np.uint64(1)) * PRIME
+                place = np.minimum(np.searchsorted(self.hashes, code), len(self.hashes) - 1)
+                log = np.where(self.hashes[place] == code, self.logs[place], spelled[starts] if size == 1 else -np.inf)
+                held = np.flatnonzero(log > -np.inf)
+                found.append((starts[held], np.full(len(held), size), log[held]))
+            begin, size, log = (np.concatenate(c) for c in zip(*found, strict=True))
+            order = np.lexsort((size, begin))
+            last = at
+            for i, k, weight in zip(begin[order].tolist(), size[order].tolist(), log[order].tolist(), strict=True):
+                if i != last:
+                    reached[last % ring], last = -math.inf, i
+                low, high = sorted((reached[i % ring] + weight, reached[(i + k) % ring]))
+                reached[(i + k) % ring] = high + math.log1p(math.exp(low - high))
+            reached[last % ring] = -math.inf
+        return reached[len(letters) % ring]
+
     def log10(self, words: list[str]) -> np.ndarray:
         """Marginal log10 probability of each word."""
         out = np.empty(len(words))
-        for rows, letters in by_length(words):
-            out[rows] = self.forward(letters)[-1] / math.log(10)
-        return out
+        usual = np.array([k for k, w in enumerate(words) if len(w) <= LONG_WORD], dtype=np.int64)
+        for rows, letters in by_length([words[k] for k in usual]):
+            out[usual[rows]] = self.forward(letters)[-1]
+        for k in np.setdiff1d(np.arange(len(words)), usual):
+            out[k] = self.long_word(words[k])
+        return out / math.log(10)
 
     def expected(self, words: list[str]) -> np.ndarray:
-        """Expected number of uses of each piece in all words together, in the order of ``pieces``."""
+        """Expected number of uses of each piece in all words together, in the order of ``pieces``.  Words longer than
+        ``LONG_WORD`` are counted in stretches of that length."""
         uses = np.zeros(len(self.pieces) + 1)
-        for _, letters in by_length(words):
+        for _, letters in by_length([w[at: at + LONG_WORD] for w in words for at in range(0, len(w), LONG_WORD)]):
             alpha = self.forward(letters)
             beta = np.full(alpha.shape, -np.inf)
             beta[-1] = 0
@@ -107,15 +141,16 @@ def piece_hash(piece: str) -> np.uint64:
     return np.uint64(code)
 
 
-def by_length(words: list[str], most: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Equally long words in groups of at most ``most``: their places, and their code points by position (rows) after the
-    mark of a word start."""
+def by_length(words: list[str], most: int = 4096, letters: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Equally long words in groups of at most ``most`` words or about ``letters`` characters: their places, and their code
+    points by position (rows) after the mark of a word start."""
     sizes = np.array([len(w) for w in words], dtype=np.int64)
     order = np.argsort(sizes, kind="stable")
     starts = np.flatnonzero(np.diff(sizes[order], prepend=-1))
-    for low, high in zip(starts, [*starts[1:], len(order)], strict=True):
-        for at in range(low, high, most):
-            rows = order[at: min(at + most, high)]
+    for low, high in zip(starts, np.append(starts, len(order))[1:], strict=True):
+        step = max(1, min(most, letters // (int(sizes[order[low]]) + 1)))
+        for at in range(low, high, step):
+            rows = order[at: min(at + step, high)]
             text = "".join(START + words[r] for r in rows).encode("utf-32-le", "surrogatepass")
             yield rows, np.frombuffer(text, dtype="<u4").reshape(len(rows), -1).T.astype(np.uint64)
 

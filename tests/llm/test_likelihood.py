@@ -1,6 +1,8 @@
 """Lattice likelihood against enumeration of all segmentations, and base scores against plain counting."""
 
 import math
+import random
+import time
 import zlib
 from collections import Counter
 
@@ -27,6 +29,21 @@ def test_marginal_is_the_sum_over_segmentations():
     assert math.isfinite(lattice.log10(["ż" * 5000])[0])
 
 
+def test_long_words_are_summed_exactly(monkeypatch):
+    """Words made up for the test."""
+    rng = random.Random(3)
+    lattice = likelihood.PieceLattice(likelihood.vocabulary_weights())
+    words = ["".join(rng.choice("aeintrsß漢") for _ in range(n)) for n in (1, 30, 256, 257, 700)]
+    monkeypatch.setattr(likelihood, "LONG_WORD", 1000)
+    together = lattice.log10(words)
+    assert [lattice.long_word(w, block=100) / math.log(10) for w in words] == pytest.approx(together.tolist())
+    monkeypatch.setattr(likelihood, "LONG_WORD", 40)
+    assert lattice.log10(words) == pytest.approx(together)
+    start = time.monotonic()
+    assert math.isfinite(lattice.log10(["encoded" * 40_000])[0]) and lattice.expected(["encoded" * 40_000]).sum() > 40_000
+    assert time.monotonic() - start < 30
+
+
 def test_scores(spark):
     texts = ["The cat sat\ton the mat", "the the dog", None, "", "a cat zzyzx", "The end of the cat"] * 5
     rows = [(i if i != 7 else None, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "again")]
