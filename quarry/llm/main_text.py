@@ -57,6 +57,11 @@ OTHER_PLACES = ["nav", 'ul class="menu"', 'div class="navbar"', 'div class="brea
 COMMENT_PLACES = ['div id="comments"', 'section class="comments"', 'div class="comment"', 'ol class="comment-list"', 'article class="comment"',
                   'div class="reader-comments"', 'div class="discussion"', 'div class="replies"']
 
+#: Parts of class and id names of what stands inside articles but does not belong to them.
+BESIDE = frozenset("ad ads advert advertisement sponsored promo banner notice alert cookie consent newsletter subscribe related share social "
+                   "pagination comment comments".split())
+BESIDE_TAGS = frozenset(["<nav>", "<aside>", "<footer>", "<form>"])
+
 
 @dataclass
 class Block:
@@ -214,16 +219,25 @@ def lay_out(article: list[str], others: list[str], rng: np.random.Generator) ->
     return f"<html><body>{wrap(pick(['div', 'div class=wrapper', 'div id=page']), ''.join(page))}</body></html>"
 
 
+def marked_article(blocks: list[Block]) -> np.ndarray:
+    """Which blocks stand in the element that a page marks as its article, without what is set in between."""
+    marked = np.array([bool({"<article>", "<main>"} & b.above) for b in blocks], dtype=bool)
+    shared = frozenset.intersection(*(b.above for b, m in zip(blocks, marked, strict=True) if m)) if marked.any() else frozenset()
+    return marked & np.array([(b.above - shared).isdisjoint(BESIDE) and b.above.isdisjoint(BESIDE_TAGS) for b in blocks], dtype=bool)
+
+
 def labelled_pages(pages: list[str], seed: int = 3) -> list[tuple[list[Block], np.ndarray]]:
-    """Blocks and labels of the pages that mark their article, and of their texts in other layouts."""
+    """Blocks and labels of the pages that mark their article, and of the texts of all pages in other layouts.  Nobody knows what
+    the texts of a page without a mark are, so there they serve as either, and only their places tell them apart."""
     rng, out, split = np.random.default_rng(seed), [], []
     for page in pages:
         blocks = page_blocks(page)
-        inside = np.array([bool({"<article>", "<main>"} & b.above) and not {"<nav>", "<aside>", "<footer>", "<form>", "comment", "comments"} & b.above
-                           for b in blocks], dtype=bool)
+        inside = marked_article(blocks)
         if inside.any():
             out.append((blocks, inside))
-            split.append(([b.text for b, i in zip(blocks, inside, strict=True) if i], [b.text for b, i in zip(blocks, inside, strict=True) if not i]))
+        texts = [[b.text for b, i in zip(blocks, inside, strict=True) if not inside.any() or i == side] for side in (True, False)]
+        if texts[0]:
+            split.append(texts)
     others = [t for _, rest in split for t in rest] or ["Home", "Contact us", "All rights reserved."]
     for article, _ in split * 3:
         blocks = page_blocks(lay_out(article[:40], others, rng))
@@ -308,12 +322,12 @@ def train(pages: list[tuple[list[Block], np.ndarray]], rounds: int = ROUNDS) ->
 
 
 def fit(pages: DataFrame, sample: int = TRAIN_PAGES) -> BlockField:
-    """Train on the ``sample`` different pages with the least hash among those that mark an article.  Hashes are
+    """Train on ``sample`` different pages: those that mark an article first, each group by least hash.  Hashes are
     ranked first, so that only the chosen pages themselves leave the tasks, each once."""
-    marked = pages.select("html", F.xxhash64("html").alias("hash")).where(
-        (F.length("html") <= TRAIN_CHARS) & F.lower("html").rlike("<(article|main)[ >]"))
-    least = [r.hash for r in marked.select("hash").distinct().orderBy("hash").limit(sample).collect()]
-    chosen = marked.where(F.col("hash").isin(least)).groupBy("hash").agg(F.min("html").alias("html"))
+    hashed = pages.select("html", F.xxhash64("html").alias("hash"), F.lower("html").rlike("<(article|main)[ >]").alias("marked")).where(
+        F.length("html") <= TRAIN_CHARS)
+    least = [r.hash for r in hashed.select("hash", "marked").distinct().orderBy(F.desc("marked"), "hash").limit(sample).collect()]
+    chosen = hashed.where(F.col("hash").isin(least)).groupBy("hash").agg(F.min("html").alias("html"))
     return train(labelled_pages([r.html for r in chosen.orderBy("hash").collect()]))
 
 

@@ -67,6 +67,23 @@ def test_pages_not_trained_on(spark, data_root):
     assert np.mean(right) > 0.97
 
 
+def test_pages_that_mark_no_article(spark, data_root):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
+    unmarked = pages.withColumn("html", F.regexp_replace("html", "(</?)(article|main)\\b", "$1div"))
+    wanted = {r.page_id: r.text for r in mt.extract_text(pages).collect()}
+    found = {r.page_id: r.text for r in mt.extract_text(unmarked).collect()}
+    assert np.mean([found[k] == wanted[k] for k in wanted]) > 0.95
+
+
+def test_adverts_and_notices_inside_articles(data_root, spark):
+    pages = [r.html for r in spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).orderBy("page_id").limit(120).collect()]
+    model = mt.train(mt.labelled_pages(pages[:100]))
+    for beside in ('<div class="ad">Buy the new phone today and save.</div>', '<div class="notice">We changed our terms of service.</div>',
+                   '<div class="advertisement"><p>Great offers this week only.</p></div>', '<div id="newsletter">Subscribe now</div>'):
+        for page in pages[100:]:
+            assert model.text(page.replace("</p>", f"</p>{beside}", 1)) == model.text(page)
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, 3), (None, None, "", 3), (1, "u", "plain words only", 3), (2, "v", "<article><p>Some text.</p></article>" * 2, 3)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
