@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
+from quarry.operators.relational import spread
 from quarry.session import stage_table
 from quarry.sources.tables import table
 
@@ -129,7 +130,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         anchors(value),
         F.transform(anchors(F.shiftrightunsigned(value, 32)), lambda a: a.bitwiseOR(F.lit(1 << 40))),
     )
-    placed = prints.select("fingerprint").distinct().select(F.explode(halves).alias("anchor"), "fingerprint")
+    placed = spread(prints.select("fingerprint").distinct(), "fingerprint").select(F.explode(halves).alias("anchor"), "fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
@@ -155,7 +156,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``(fingerprint, group)``: the fingerprints that have others nearby, with the same group value
     for all that are linked, directly or through others.  Fingerprints without links are absent."""
-    found = connected_components(fingerprint_links(prints, max_bits))
+    found = connected_components(stage_table(fingerprint_links(prints, max_bits), "fingerprint-links"))
     return found.select(F.col("id").alias("fingerprint"), F.col("label").alias("group"))
 
 
