@@ -48,6 +48,13 @@ def parse_rating_lines(spark: SparkSession, path: str) -> DataFrame:
     return typed.select("user_id", "movie_id", "rating", F.timestamp_seconds("epoch").alias("rated_at"))
 
 
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """``(src, dst)`` from text lines of two ids with white space between; other lines, such as comments, are left out."""
+    parts = F.split(F.trim(F.translate("value", "\t", " ")), " +")
+    ids = spark.read.text(path).select(*(F.get(parts, k).try_cast("bigint").alias(name) for k, name in enumerate(("src", "dst"))))
+    return ids.where("src IS NOT NULL AND dst IS NOT NULL")
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per row; null fields are omitted."""
     df.write.mode("overwrite").option("ignoreNullFields", True).json(path)
@@ -79,9 +86,18 @@ def read_by_day(spark: SparkSession, path: str, schema: T.StructType, date_col:
     return spark.read.schema(full).parquet(path)
 
 
+def read_merged(spark: SparkSession, root: str) -> DataFrame:
+    """All Parquet files under ``root`` as one table with the columns of all, null where a file lacks them; keys of
+    ``key=value`` folder names are columns too."""
+    return spark.read.option("mergeSchema", True).parquet(root)
+
+
 def save_bucketed(df: DataFrame, name: str, path: str, buckets: int, by: str, sort_by: str) -> DataFrame:
-    """Save as a catalog table bucketed by ``by`` and sorted by ``sort_by`` at ``path``; return the table."""
+    """Save as a catalog table bucketed by ``by`` and sorted by ``sort_by`` at ``path``; return the table.
+
+    Rows are dealt by bucket first, so every bucket is one sorted file.
+    """
     spark = df.sparkSession
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    (df.repartition(buckets, by).write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, by).sortBy(sort_by).saveAsTable(name))
     return spark.table(name)

@@ -63,3 +63,21 @@ def test_json_and_day_partitions(spark, data_root):
     days = files.read_by_day(spark, out, views.schema)
     assert _same(days.drop("view_date"), views)
     assert days.where(F.col("view_date") != files.utc_date("viewed_at")).count() == 0
+
+
+def test_buckets_are_single_sorted_files(spark, sf001):
+    """Each of the 16 buckets of the follows table is one file, in the order of dst_id."""
+    import uuid
+
+    from quarry.session import scratch_path
+    from quarry.sources.files import save_bucketed
+
+    follows = spark.read.parquet(f"{sf001}/follows.parquet").repartition(5)
+    name, path = f"follows_{uuid.uuid4().hex[:8]}", scratch_path(spark, "bucketed")
+    save_bucketed(follows, name, path, 16, "src_id", "dst_id")
+    files = spark.read.parquet(path).inputFiles()
+    assert len(files) == 16
+    for file in files[:4]:
+        ids = [r.dst_id for r in spark.read.parquet(file).select("dst_id").collect()]
+        assert ids == sorted(ids)
+    spark.sql(f"DROP TABLE {name}")
