@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import valid_points
 from quarry.operators import clustering as cl
+from quarry.operators.neighbours import near_pairs
 from quarry.operators.relational import with_scalars
 from quarry.session import cut_lineage
 from quarry.sources.tables import table
@@ -167,11 +168,12 @@ def gaussian_mixture(spark: SparkSession, folder: str, k: int = 10, tol: float =
 
 
 def embedding_similarity_join(spark: SparkSession, folder: str, max_distance: float = 1.5,
-                              bucket: float = 2.0, tables: int = 3) -> DataFrame:
-    """Approximate Euclidean similarity join by random projections, reported with exact distances."""
+                              bucket: float = 2.0, tables: int = 3, certain: float = 0.5) -> DataFrame:
+    """Euclidean similarity join, reported with exact distances: random projections find most pairs up to
+    ``max_distance``, and every pair up to ``certain`` is found by an exact search."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH
 
-    pts, _ = points(spark, folder)
+    pts, width = points(spark, folder)
     # Materialize the validated points: in the self-join the optimizer may otherwise hash rows that
     # the validity filter drops.
     frame = cut_lineage(_ml_frame(pts))
@@ -179,7 +181,8 @@ def embedding_similarity_join(spark: SparkSession, folder: str, max_distance: fl
                                         numHashTables=tables, seed=1).fit(frame)
     pairs = model.approxSimilarityJoin(frame, frame, max_distance, distCol="distance").select(
         F.col("datasetA.vec_id").alias("vec_a"), F.col("datasetB.vec_id").alias("vec_b"), "distance")
-    return pairs.where(F.col("vec_a") < F.col("vec_b"))
+    close = near_pairs(frame.select("vec_id", "x"), width, certain)
+    return pairs.where(F.col("vec_a") < F.col("vec_b")).unionByName(close).groupBy("vec_a", "vec_b").agg(F.min("distance").alias("distance"))
 
 
 def scale_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as g
 from quarry.operators.relational import with_scalars
 from quarry.session import scratch_path
+from quarry.sources.files import read_edges
 from quarry.sources.tables import table
 
 
@@ -194,3 +195,18 @@ SELECT coalesce(o.person_id, i.person_id) AS person_id,
        coalesce(n_follows, 0) AS n_follows, coalesce(n_followers, 0) AS n_followers
 FROM o FULL OUTER JOIN i ON o.person_id = i.person_id
 """
+
+
+def follow_edge_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Follows written as a text edge list and read back as undirected pairs, with the lines and directions of each."""
+    path = scratch_path(spark, "edge-list")
+    table(spark, folder, "follows").select(F.concat_ws("\t", "src_id", "dst_id")).write.text(path)
+    pair = F.least("src", "dst").alias("person_a"), F.greatest("src", "dst").alias("person_b")
+    return read_edges(spark, path).groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("src").cast("int").alias("n_directions"))
+
+
+FOLLOW_EDGE_LIST_SQL = """
+SELECT least(src_id, dst_id) AS person_a, greatest(src_id, dst_id) AS person_b, count(*) AS n_lines, CAST(count(DISTINCT src_id) AS INT) AS n_directions
+FROM follows GROUP BY 1, 2
+"""
