@@ -193,6 +193,14 @@ def view_sessions(spark: SparkSession, source: str, schema: T.StructType, work:
                         ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1000).cast("long").alias("duration_ms"))
 
 
+def page_health_windows(spark: SparkSession, source: str, schema: T.StructType, work: str, minutes: int = 10) -> DataFrame:
+    """Views, failures and mean load time per page in windows that don't overlap."""
+    g = file_stream(spark, source, schema).groupBy(F.window("viewed_at", f"{minutes} minutes").alias("w"), "url").agg(
+        F.count(F.lit(1)).alias("n_views"), F.count_if(F.col("status") != 200).alias("n_failed"), F.avg("load_ms").alias("mean_load_ms"))
+    out = run_to_folder(g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *g.columns[1:]), work, "update")
+    return latest_per_key(spark, out, ["window_start", "window_end", "url"])
+
+
 def online_ab_test(spark: SparkSession, source: str, schema: T.StructType, work: str) -> DataFrame:
     """Welch t-test of load time between the two site versions over everything streamed so far."""
     views = file_stream(spark, source, schema).where(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
-from quarry.streaming import jobs
+from quarry.streaming import jobs, visits
 
 
 def _as_files(spark, df, n):
@@ -100,3 +100,27 @@ def test_batch_counts_add_up(spark, lines):
     assert _rows(total, ["word", "c"]) == _rows(want, ["word", "count"])
     per_batch = got.select("batch_id", "n_events").distinct().agg(F.sum("n_events")).first()[0]
     assert per_batch == lines.count()
+
+
+def test_visits_are_reported_corrected_and_resumed(spark):
+    """Views made up for the test, in seconds after a full minute."""
+    schema = "viewed_at timestamp, url string, status int, user_id long"
+    source, work = scratch_path(spark, "live-views"), scratch_path(spark, "live-visits")
+
+    def arrive(*rows):
+        frame = spark.createDataFrame([(float(t), url, 200, user) for t, url, user in rows], "t double, url string, status int, user_id long")
+        frame.select(F.timestamp_micros((F.lit(1_700_000_040_000_000) + F.col("t") * 1_000_000).cast("long")).alias("viewed_at"), "url", "status", "user_id"
+                     ).coalesce(1).write.mode("append").parquet(source)
+        found = visits.visit_endings(spark, source, spark.createDataFrame([], schema).schema, work)
+        seconds = lambda t: round(t.timestamp() - 1_700_000_040, 3)
+        return sorted((r.user_id, seconds(r.visit_start), seconds(r.visit_end), r.n_views, r.exit_url) for r in found.collect())
+
+    assert arrive((0, "/a", 1), (4, "/b", 1), (4, "/c", 1), (13.9, "/a", 2)) == []
+    first = (1, 0.0, 4.0, 3, "/c")
+    assert arrive((14, "/a", 2)) == [first]  # user 1 was silent for ten seconds, and sends nothing
+    assert arrive((30, "/x", 1), (45, "/y", 3)) == [first, (1, 30.0, 30.0, 1, "/x"), (2, 13.9, 14.0, 2, "/a")]
+    # late views join the two visits of user 1 and extend the one of user 2
+    late = arrive((12, "/l", 1), (21, "/l", 1), (23.5, "/z", 2), (5, "/q", 2))
+    assert late == [(1, 0.0, 30.0, 6, "/x"), (2, 5.0, 23.5, 4, "/z")]
+    assert arrive((36, "/w", 1), (44.5, "/w", 1)) == [(2, 5.0, 23.5, 4, "/z")]  # the visit of user 1 goes on
+    assert arrive((54.5, "/v", 4)) == [(1, 0.0, 44.5, 8, "/w"), (2, 5.0, 23.5, 4, "/z")]
