@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import neighbours as nb
-from quarry.plans import neighbours, points
+from quarry.plans import library, neighbours, points
 
 
 @pytest.mark.parametrize("spread", [0.3, 4.0])
@@ -66,13 +66,15 @@ def test_similarity_join_misses_no_close_pair(spark, tables):
     assert {(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(away <= 0.5, 1)), strict=True)} <= got.keys()
 
 
-def test_book_join_misses_no_close_pair(spark, sf001):
-    from quarry.functions import text as tx
-    from quarry.plans import library
-
-    books = spark.read.parquet(f"{sf001}/books.parquet").select("path", tx.whitespace_tokens(tx.unwrap(F.col("text"))).alias("w")).collect()
-    words = {r.path: set(r.w) for r in books if r.w}
-    close = {(a, b) for a in words for b in words if a < b and 1 - len(words[a] & words[b]) / len(words[a] | words[b]) <= 0.2}
-    got = {(r.path_a, r.path_b): r.distance for r in library.book_similarity_join(spark, sf001).collect()}
-    assert close and close <= got.keys()
-    assert all(d <= 0.6 and d == pytest.approx(1 - len(words[a] & words[b]) / len(words[a] | words[b])) for (a, b), d in got.items())
+def test_book_join_misses_no_close_pair(spark, tables):
+    """Books made up for the test, each a few words away from one of ten others."""
+    rng, sets = np.random.default_rng(6), {}
+    for k in range(60):
+        words = {f"w{k % 10}x{i}" for i in range(50)} - {f"w{k % 10}x{i}" for i in rng.integers(0, 50, k % 8)}
+        sets[f"b{k:02}"] = words | {f"n{i}" for i in rng.integers(0, 9, k % 5)}
+    folder = tables(books=[{"path": p, "text": " ".join(sorted(w))} for p, w in sets.items()])
+    away = {(a, b): 1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    close = {pair for pair, d in away.items() if d <= 0.2}
+    got = {(r.path_a, r.path_b): r.distance for r in library.book_similarity_join(spark, folder).collect()}
+    assert len(close) > 50 and close <= got.keys()
+    assert all(d <= 0.6 and d == pytest.approx(away[pair]) for pair, d in got.items())
