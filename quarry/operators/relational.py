@@ -37,10 +37,11 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows dealt by ``keys`` over the configured number of shuffle partitions, for steps that make many rows out of each.
+    """Rows dealt by ``keys``, or evenly without any, over the configured number of shuffle partitions, for steps that make many rows out of each.
 
     Adaptive execution merges partitions by the size of their input, which such a step exceeds many times
-    over; a stated number of partitions is kept as it is.
+    over; a stated number of partitions is kept as it is.  Rows that are already dealt by the same keys stay in
+    their merged partitions, so for those no keys should be given.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path, stage_table
@@ -225,3 +225,32 @@ SELECT person_id, name, age, favorite_color, favorite_numbers, coalesce(follows,
        CAST(coalesce(n_items, 0) AS BIGINT) AS n_items, last_order_at, CAST(coalesce(n_views, 0) AS BIGINT) AS n_views, top_url
 FROM people LEFT JOIN f USING (person_id) LEFT JOIN o USING (person_id) LEFT JOIN v USING (person_id)
 """
+
+
+def order_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """For every order, what the customer viewed since their previous one, and the last page before buying.
+
+    Orders and views of a customer are read backwards in time in one pass: a view belongs to the order seen last.
+    """
+    orders = table(spark, folder, "baskets").select("customer_id", "placed_at", "basket_id").distinct().select(
+        "customer_id", F.col("placed_at").alias("at"), F.struct("placed_at", "basket_id").alias("order"), F.lit(None).cast("string").alias("url"))
+    views = table(spark, folder, "page_views").distinct().select(
+        F.col("user_id").alias("customer_id"), F.col("viewed_at").alias("at"), F.lit(None).cast("struct<placed_at:timestamp,basket_id:bigint>").alias("order"), "url")
+    backwards = Window.partitionBy("customer_id").orderBy(F.desc("at"), F.desc_nulls_last("order")).rowsBetween(Window.unboundedPreceding, 0)
+    seen = orders.unionByName(views).withColumn("owner", F.last("order", ignorenulls=True).over(backwards))
+    view = F.col("order").isNull()
+    return seen.where("owner IS NOT NULL").groupBy("customer_id", "owner").agg(
+        F.count_if(view).alias("n_views"), F.count_distinct(F.when(view, F.col("url"))).alias("n_urls"), F.min(F.when(view, F.col("at"))).alias("first_viewed_at"),
+        F.max(F.when(view, F.struct("at", "url"))).alias("last")).select(
+            "customer_id", "owner.*", "n_views", "n_urls", "first_viewed_at", F.col("last.url").alias("last_url"))
+
+
+ORDER_JOURNEYS_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, placed_at, basket_id FROM baskets),
+f AS (SELECT customer_id, placed_at, min(basket_id) AS basket_id FROM o GROUP BY 1, 2),
+v AS (SELECT DISTINCT * FROM page_views),
+m AS (SELECT f.*, v.viewed_at, v.url FROM v ASOF JOIN f ON v.user_id = f.customer_id AND v.viewed_at <= f.placed_at)
+SELECT o.customer_id, o.placed_at, o.basket_id, count(viewed_at) AS n_views, count(DISTINCT url) AS n_urls, min(viewed_at) AS first_viewed_at,
+       first(url ORDER BY viewed_at DESC, url DESC) AS last_url
+FROM o LEFT JOIN m USING (customer_id, placed_at, basket_id) GROUP BY 1, 2, 3
+"""

@@ -6,6 +6,8 @@ import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quarry.operators.graph import mutual_reach
 from quarry.plans import music, regression, shop
 
@@ -73,3 +75,12 @@ def test_binomial_fit_of_site_version(spark, tables):
     assert abs(out["load_s"].estimate) < 1e-6 and out["variant"].n == 400
     assert math.isclose(out["variant"].std_error, math.sqrt(1 / 60 + 1 / 140 + 1 / 20 + 1 / 180), rel_tol=1e-5)
     assert math.isclose(out["variant"].aic, out["variant"].deviance + 6)
+
+
+def test_spread_deals_small_rows_over_all_tasks(spark):
+    """Also where the rows were just dealt by their key, and adaptive execution merged those partitions."""
+    from quarry.operators.relational import spread
+
+    values = spark.range(5000).select(F.xxhash64("id").alias("key")).groupBy("key").count()
+    dealt = spread(values.select("key").distinct()).select(F.spark_partition_id().alias("task"))
+    assert dealt.distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
