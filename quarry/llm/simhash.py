@@ -130,7 +130,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         anchors(value),
         F.transform(anchors(F.shiftrightunsigned(value, 32)), lambda a: a.bitwiseOR(F.lit(1 << 40))),
     )
-    placed = spread(prints.select("fingerprint").distinct(), "fingerprint").select(F.explode(halves).alias("anchor"), "fingerprint")
+    placed = spread(prints.select("fingerprint").distinct()).select(F.explode(halves).alias("anchor"), "fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
