@@ -15,8 +15,8 @@ from quarry.session import scratch_path, stage_table
 def centroid_neighbours(spark: SparkSession, folder: str, most: int = 2) -> DataFrame:
     """The ``most`` points nearest to the centroid of each label, whatever their own label."""
     found, width = points(spark, folder, with_label=True)
-    means = found.where("label IS NOT NULL").groupBy("label").agg(*(F.avg(F.col("x")[i]) for i in range(width))).orderBy("label").collect()
-    keys = np.array([list(r)[1:] for r in means], dtype=float).reshape(-1, width)
+    means = found.where("label IS NOT NULL").groupBy("label").agg(F.count("x"), *(F.avg(F.col("x")[i]) for i in range(width))).orderBy("label").collect()
+    keys = np.array([list(r)[2:] for r in means], dtype=float).reshape(len(means), width)
     labels = F.array(*(F.lit(r.label) for r in means)).cast("array<int>")
     near = nearest_to_keys(found, keys, most)
     return near.join(found.select("vec_id", F.col("label").alias("point_label")), "vec_id").select(
@@ -45,9 +45,11 @@ def near_duplicate_points(spark: SparkSession, folder: str, radius: float = 0.5)
 def unusual_points(spark: SparkSession, folder: str, directions: int = 5) -> DataFrame:
     """Place of every point along the main directions of the data (the left singular vectors), and its distance from what they explain."""
     found, width = points(spark, folder)
-    values, vectors = np.linalg.eigh(gram(found, width)) if width else (np.empty(0), np.empty((0, 0)))
+    if not width:
+        return found.select("vec_id", F.lit(None).cast("array<double>").alias("u"), F.lit(None).cast("double").alias("residual"))
+    values, vectors = np.linalg.eigh(gram(found, width))
     kept = [k for k in np.argsort(values)[::-1][:directions] if values[k] > 1e-9 * values.max()]
-    main = vectors[:, kept] * np.sign(vectors[np.abs(vectors[:, kept]).argmax(axis=0), kept]) if kept else np.zeros((width, 0))
+    main = vectors[:, kept] * np.sign(vectors[np.abs(vectors[:, kept]).argmax(axis=0), kept])
     scale = np.sqrt(values[kept])
 
     @F.arrow_udf("struct<u:array<double>,residual:double>")

@@ -1,6 +1,7 @@
 """Near points against comparing all, and the laws of the point jobs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,14 @@ def test_book_join_misses_no_close_pair(spark, tables):
     got = {(r.path_a, r.path_b): r.distance for r in library.book_similarity_join(spark, folder).collect()}
     assert len(close) > 50 and close <= got.keys()
     assert all(d <= 0.6 and d == pytest.approx(away[pair]) for pair, d in got.items())
+
+
+def test_no_points(spark, tables):
+    schema = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())])
+    for rows in ([], [{"vec_id": 1, "embedding": None, "label": 0}]):
+        folder = tables(embeddings=pa.Table.from_pylist(rows, schema))
+        for job in (neighbours.centroid_neighbours, neighbours.near_duplicate_points, neighbours.unusual_points, neighbours.points_libsvm_export):
+            assert job(spark, folder).collect() == []
+    folder = tables(embeddings=pa.Table.from_pylist([{"vec_id": 1, "embedding": [0.0, 1.0], "label": None}], schema))
+    assert neighbours.centroid_neighbours(spark, folder).collect() == []
+    assert [tuple(r) for r in neighbours.near_duplicate_points(spark, folder).collect()] == [(1, 0, None, None)]
