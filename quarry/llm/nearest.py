@@ -4,7 +4,8 @@ Centroids come from splitting a bounded sample again and again until every part
 long.  A vector near a boundary is put into every list whose centroid is nearly as close as its nearest one.
 A query finds its closest centroids by walking a neighbour graph of the centroids held in memory, keeps those within a
 ratio of the nearest distance, and is compared with the vectors of those lists alone.  Equal vectors are indexed
-once, with as many ids as an answer can need.
+once, with as many ids as an answer can need.  The sample bounds the number of lists, so with many vectors the lists are cut into
+blocks, which are searched in separate tasks of the same size.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ NEIGHBOURS = 10
 SAMPLE = 32_768
 #: Vectors aimed at in a list, before replication.
 LIST_SIZE = 256
+#: Times LIST_SIZE that a block of a list holds on average, at most.
+BLOCK_LISTS = 4
 #: A vector goes to each list whose centroid is at most this many times as far as the nearest, and to at most COPIES.
 REPLICATE_RATIO, COPIES = 1.05, 4
 #: A query reads the lists whose centroids are at most this many times as far as the nearest, and at least LEAST_LISTS.
@@ -165,9 +168,10 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = N
 
     wanted = rows.join(queries.select("vec_id").distinct(), "vec_id")
     asked = wanted.groupBy("vector").agg(F.min("vec_id").alias("asked"))
-    postings = points.mapInArrow(post, "list long, vector array<double>, ids array<bigint>")
-    probes = asked.mapInArrow(probe, "list long, vector array<double>, asked long")
-    found = probes.groupBy("list").cogroup(postings.groupBy("list")).applyInPandas(compare, "asked long, vec_id long, score double")
+    blocks = -(-total // (max(1, len(graph.centroids)) * list_size * BLOCK_LISTS)) or 1
+    postings = points.mapInArrow(post, "list long, vector array<double>, ids array<bigint>").withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks).cast("long")))
+    probes = asked.mapInArrow(probe, "list long, vector array<double>, asked long").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    found = probes.groupBy("list", "block").cogroup(postings.groupBy("list", "block")).applyInPandas(compare, "asked long, vec_id long, score double")
     best = Window.partitionBy("asked").orderBy("score", "vec_id")
     found = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count + 1).drop("rank")
     names = wanted.join(asked, "vector").select(F.col("vec_id").alias("query_id"), "asked")

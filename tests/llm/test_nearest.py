@@ -35,6 +35,26 @@ def test_recall_order_and_scores(spark):
     assert [i for _, i in wanted[3000]] == sorted(r.vec_id for r in got if r.query_id == 3000)
 
 
+def test_small_sample_splits_lists_into_blocks(spark, monkeypatch):
+    """A sample of 16 allows two lists; searched in blocks of about 20 vectors they give the same as a full comparison."""
+    monkeypatch.setattr(nearest, "BLOCK_LISTS", 1)
+    rng = np.random.default_rng(4)
+    rows = [(i, v) for i, v in enumerate(rng.normal(size=(1000, 6)).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    sizes = []
+    apply = type(frame.groupBy("vec_id").cogroup(frame.groupBy("vec_id"))).applyInPandas
+
+    def counted(self, compare, schema):
+        sizes.append(self._gd2._df.groupBy("list", "block").count().agg({"count": "max"}).first()[0])
+        return apply(self, compare, schema)
+
+    monkeypatch.setattr(type(frame.groupBy("vec_id").cogroup(frame.groupBy("vec_id"))), "applyInPandas", counted)
+    got = nearest.nearest_neighbours(frame, frame.where("vec_id % 100 = 0"), sample=16, list_size=20).collect()
+    assert max(sizes) < 60
+    for query, best in by_comparison(rows, range(0, 1000, 100)).items():
+        assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == query] == [i for _, i in best]
+
+
 def test_few_rows_give_all_candidates(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0]), (100, [1.0, 0.0]), (0, [1.0, 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
