@@ -1,12 +1,13 @@
 """Statistics and point metrics recomputed with NumPy from the same tables."""
 
+import datetime as dt
 import math
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from quarry.plans import clicks, points
+from quarry.plans import clicks, points, social
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,55 @@ def test_centroid_multiclass_metrics(spark, sf001, data):
         assert r.false_positive_rate == pytest.approx((predicted[r.label] - hits) / (len(labels) - actual[r.label]))
         assert r.accuracy == pytest.approx(sum(cells[k, k] for k in names) / len(labels))
         assert r.weighted_f1 == pytest.approx(sum(f1[k] * actual[k] for k in names) / len(labels))
+
+
+def test_label_centroid_angles(spark, sf001, data):
+    vectors, labels = data
+    held = [x is not None for x in labels]
+    centres = centroids(vectors[held], [x for x in labels if x is not None])
+    middle = np.mean(list(centres.values()), axis=0)
+
+    def degrees(a, b):
+        return math.degrees(math.acos(a @ b / math.sqrt(a @ a * (b @ b))))
+
+    wanted = {(a, b): (degrees(centres[a], centres[b]), degrees(centres[a] / middle, centres[b] / middle)) for a in centres for b in centres if a < b}
+    got = {(r.label_a, r.label_b): (r.angle_deg, r.angle_scaled_deg) for r in points.label_centroid_angles(spark, sf001).collect()}
+    assert set(got) == set(wanted)
+    assert all(got[k] == pytest.approx(wanted[k], rel=1e-6) for k in wanted)
+
+
+def test_survival_model_solves_its_likelihood_equations(spark, tables):
+    """Made-up load times: Weibull with one shape and a scale per site version, a fifth of them censored."""
+    rng = np.random.default_rng(8)
+    variant, failed = rng.random(3000) < 0.5, rng.random(3000) < 0.2
+    seconds = rng.weibull(2.0, 3000) * np.where(variant, 0.5, 0.8)
+    at = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
+    folder = tables(page_views=[{"viewed_at": at, "url": "/", "status": 500 if f else 200, "zip_code": 1, "user_id": i, "variant": bool(v), "load_ms": float(s * 1000)}
+                                for i, (v, f, s) in enumerate(zip(variant, failed, seconds, strict=True))])
+    got = {r.variant: r for r in clicks.survival_regression(spark, folder).collect()}
+    slope = 0.0
+    for version, row in got.items():
+        low, high = row.quantiles
+        shape = math.log(math.log(0.4) / math.log(0.7)) / math.log(high / low)
+        part, seen = seconds[variant == version] / row.predicted_seconds, ~failed[variant == version]
+        assert (row.n, row.share_observed) == (len(part), pytest.approx(seen.mean()))
+        assert low == pytest.approx(row.predicted_seconds * (-math.log(0.7)) ** (1 / shape))
+        assert (part**shape).sum() == pytest.approx(seen.sum(), rel=0.01)
+        slope += seen.sum() / shape + np.log(part[seen]).sum() - (part**shape * np.log(part)).sum()
+    assert set(got) == {True, False} and abs(slope) < 0.01 * len(seconds)
+
+
+def test_adult_ranks_ignore_everybody_else(spark, sf001, tables):
+    """The same ranks come from tables that hold only adults and the follows between them."""
+    people = spark.read.parquet(f"{sf001}/people.parquet").where("age BETWEEN 18 AND 120")
+    ids = people.select("person_id")
+    follows = spark.read.parquet(f"{sf001}/follows.parquet")
+    for end in ("src_id", "dst_id"):
+        follows = follows.join(ids.withColumnRenamed("person_id", end), end, "left_semi")
+    folder = tables(people=people.toArrow(), follows=follows.toArrow())
+    ranks = {r[0]: r["rank"] for r in social.pagerank_converged(spark, folder).collect()}
+    best = sorted(ranks, key=lambda k: (-ranks[k], k))[:10]
+    members = {r.person_id: (r.name, r.age) for r in people.collect()}
+    got = sorted(social.adult_subgraph_top(spark, sf001).collect())
+    assert [(r.rank_position, r.person_id, r.name, r.age) for r in got] == [(n, k, *members[k]) for n, k in enumerate(best, 1)]
+    assert [r["rank"] for r in got] == pytest.approx([ranks[k] for k in best])
