@@ -124,3 +124,29 @@ def test_visits_are_reported_corrected_and_resumed(spark):
     assert late == [(1, 0.0, 30.0, 6, "/x"), (2, 5.0, 23.5, 4, "/z")]
     assert arrive((36, "/w", 1), (44.5, "/w", 1)) == [(2, 5.0, 23.5, 4, "/z")]  # the visit of user 1 goes on
     assert arrive((54.5, "/v", 4)) == [(1, 0.0, 44.5, 8, "/w"), (2, 5.0, 23.5, 4, "/z")]
+
+
+def _batches_of(spark, parts):
+    """Each list of ``(source, text)`` lines, made up for the test, as one file and so one batch."""
+    folder, schema = scratch_path(spark, "test-batches"), "source string, text string"
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+    return folder, spark.read.schema(schema).parquet(folder).schema
+
+
+def test_words_of_each_batch_are_ranked_by_weight(spark):
+    folder, schema = _batches_of(spark, [[("a", "good  Bad good"), ("a", None), ("b", "fine other")], [("a", "")], [("b", "bad\tfine fine")]])
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -3.0), ("fine", 4.0), ("unused", 9.0)], "word string, score double")
+    got = jobs.sentiment_top(spark, folder, schema, scratch_path(spark, "sentiment"), lexicon)
+    rows = {}
+    for r in got.collect():
+        rows.setdefault(r.batch_id, []).append((r["rank"], r.word, r["count"], r.score, r.weighted))
+    assert [sorted(rows[k]) for k in sorted(rows)] == [
+        [(1, "fine", 1, 4.0, 4.0), (2, "good", 2, 2.0, 4.0), (3, "bad", 1, -3.0, -3.0)], [(1, "fine", 2, 4.0, 8.0), (2, "bad", 1, -3.0, -3.0)]]
+
+
+def test_statement_runs_on_each_batch_alone(spark):
+    folder, schema = _batches_of(spark, [[("a", "one two"), ("a", None), ("b", "x")], [("a", "three")]])
+    got = jobs.batch_sql(spark, folder, schema, scratch_path(spark, "batch-sql")).collect()
+    first, second = sorted({r.batch_id for r in got})
+    assert {(r.batch_id, r.source, r.n_lines, r.n_tokens) for r in got} == {(first, "a", 2, 3), (first, "b", 1, 1), (second, "a", 1, 1)}
