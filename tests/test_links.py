@@ -6,8 +6,10 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.operators import graph
 from quarry.operators.graph import mutual_reach
 from quarry.plans import music, regression, shop
 
@@ -84,3 +86,19 @@ def test_spread_deals_small_rows_over_all_tasks(spark):
     values = spark.range(5000).select(F.xxhash64("id").alias("key")).groupBy("key").count()
     dealt = spread(values.select("key").distinct()).select(F.spark_partition_id().alias("task"))
     assert dealt.distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+def test_most_common_ahead_in_parts(spark, monkeypatch):
+    """The best targets don't depend on how many paths are counted at a time."""
+    rng = random.Random(8)
+    edges = sorted({(a, b) for a, b in ((rng.randrange(60), int(60 * rng.random() ** 2)) for _ in range(500)) if a != b})
+    ahead = {a: Counter(d for b, c in edges if b == a for m, d in edges if m == c) for a, _ in edges}
+    expected = set()
+    for a, counts in ahead.items():
+        new = sorted((-n, d) for d, n in counts.items() if d != a and (a, d) not in edges)
+        expected |= {(a, d, -n, i) for i, (n, d) in enumerate(new[:3], 1)}
+    src, dst = np.array(edges).T
+    whole = graph._best_ahead(src, dst, src, dst, 3)
+    for paths in (1, 7, 200):
+        monkeypatch.setattr(graph, "MOST_PATHS", paths)
+        assert all(np.array_equal(x, y) for x, y in zip(whole, graph._best_ahead(src, dst, src, dst, 3), strict=True))
+    found = graph.most_common_ahead(spark.createDataFrame(edges, "src long, dst long"), 3)
+    assert {tuple(r) for r in found.select("src", "dst", "n_common", "rank").collect()} == expected
