@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.graph import mutual_reach
+from quarry.operators.graph import mutual_reach, transitive_closure
 from quarry.plans import music, regression, shop
 
 
@@ -86,6 +86,16 @@ def test_spread_deals_small_rows_over_all_tasks(spark):
     values = spark.range(5000).select(F.xxhash64("id").alias("key")).groupBy("key").count()
     dealt = spread(values.select("key").distinct()).select(F.spark_partition_id().alias("task"))
     assert dealt.distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+def test_closure_follows_groups_once(spark):
+    """A large group with a way in and a way out: its members reach each other, and all that the group leads to."""
+    ring = [(i, (2 * i + k) % 3000) for i in range(3000) for k in (0, 1)]
+    edges = spark.createDataFrame([*ring, (5000, 7), (8, 6000), (6000, 6001), (6001, 6001), (7000, 7001)], "src long, dst long")
+    per = transitive_closure(edges).groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dst").alias("distinct"), F.sum("dst").alias("sum"))
+    got = {r.src: (r.n, r.distinct, r.sum) for r in per.collect()}
+    total = sum(range(3000)) + 6000 + 6001
+    assert got == dict.fromkeys([*range(3000), 5000], (3002, 3002, total)) | {6000: (1, 1, 6001), 6001: (1, 1, 6001), 7000: (1, 1, 7001)}
+
+
 def test_most_common_ahead_in_parts(spark, monkeypatch):
     """The best targets don't depend on how many paths are counted at a time."""
     rng = random.Random(8)
