@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import brief_shuffles, stage_table
+from quarry.session import brief_shuffles, short_batches, stage_table
 from quarry.sources.tables import table
 
 LENGTH = 100
@@ -268,6 +268,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Null texts are empty.  Rows without an id come last.  Rows that agree in id and text count as one document,
     so neither loses bytes to the other; different texts under one id are ordered by their hash.
     """
+    with short_batches(documents.sparkSession):
+        return stage_table(_cut_repeats(documents), "kept-texts")
+
+
+def _cut_repeats(documents: DataFrame) -> DataFrame:
     version = F.xxhash64("text").bitwiseAND(F.lit((1 << VERSION_BITS) - 1)).alias("version")
     texts = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"), version, "text")
     texts = texts.select("id", "version", F.xxhash64("id", "version").alias("name"), "text")

@@ -55,3 +55,18 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_reach_python_in_short_batches(spark, monkeypatch):
+    """Every stored step, the result among them, hands few texts at a time to Python, and the setting is put back."""
+    setting, seen, store = "spark.sql.execution.arrow.maxRecordsPerBatch", [], suffix_dedup.stage_table
+    before = spark.conf.get(setting)
+
+    def watched(df, name):
+        seen.append((name, int(spark.conf.get(setting))))
+        return store(df, name)
+
+    monkeypatch.setattr(suffix_dedup, "stage_table", watched)
+    suffix_dedup.remove_repeats(spark.createDataFrame([(1, "a" * 300)], "doc_id long, text string"))
+    assert seen[-1][0] == "kept-texts" and all(rows <= 1000 for _, rows in seen)
+    assert spark.conf.get(setting) == before
