@@ -6,8 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.relational import assign_ids, running_totals
-from quarry.plans import documents, messages, music, social
+from quarry.operators.relational import assign_ids, even_parts, running_totals
+from quarry.plans import documents, messages, music, regression, social
 from quarry.plans.spot_prices import ingest_rows
 from quarry.sources.price_log import read_store
 
@@ -68,3 +68,15 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")).union(spark.createDataFrame([(900, 901), (950, 950)], "src long, dst long"))
     labels = {r.id: r.label for r in graph.connected_components(chain).collect()}
     assert labels == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900, 950: 950}
+
+
+def test_encoded_rows_are_dealt_evenly(spark, monkeypatch, sf001):
+    rows = spark.range(0, 1000, 1, 1)
+    dealt = even_parts(rows, 50)
+    assert max(len(part) for part in dealt.rdd.glom().collect()) <= 75
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert even_parts(rows, 1000) is rows
+    before = regression.tree_regressor(spark, sf001).first()
+    monkeypatch.setattr(regression, "PART_ROWS", 1000)
+    after = regression.tree_regressor(spark, sf001).first()
+    assert after[:2] == before[:2] and abs(after.rmse - before.rmse) < 0.01 * before.rmse
