@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,34 @@ def shingle_rows(df: DataFrame, key: str, text: Column, k: int) -> DataFrame:
     )
 
 
+def shingle_set_sizes(text: Column, ks: tuple[int, ...]) -> Column:
+    """For each length in ``ks`` the number of distinct shingles of a text, its k - 1 shorter end pieces included."""
+
+    def distinct(codes: np.ndarray, k: int) -> int:
+        if len(codes) < k:
+            return len(codes)  # end pieces only, all of different lengths
+        width = max(1, int(codes.max()).bit_length())
+        names, used = np.zeros(len(codes) - k + 1, dtype=np.uint64), 0
+        for i in range(k):
+            if used + width > 64:  # equal beginnings get a short number in place of their characters
+                names = np.unique(names, return_inverse=True)[1].astype(np.uint64)
+                used = int(names.max()).bit_length()
+            names = names << np.uint64(width) | codes[i: i + len(names)]
+            used += width
+        return len(np.unique(names)) + k - 1
+
+    @F.arrow_udf("array<bigint>")
+    def sizes(texts: pa.Array) -> pa.Array:
+        out = []
+        for value in texts:
+            points = np.frombuffer((value.as_py() or "").encode("utf-32-le"), dtype=np.uint32)
+            codes = np.unique(points, return_inverse=True)[1].astype(np.uint64)
+            out.append([distinct(codes, k) for k in ks])
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return sizes(text)
+
+
 def document_frequency_join(counts: DataFrame, key: str, term: str) -> DataFrame:
     """Adds ``df`` (number of documents containing the term) to per-(document, term) counts."""
     dfreq = counts.groupBy(term).agg(F.count(F.lit(1)).alias("df"))

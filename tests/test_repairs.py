@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.operators.relational import assign_ids, even_parts, running_totals
-from quarry.plans import documents, messages, music, regression, social
+from quarry.plans import documents, library, messages, music, regression, social
 from quarry.plans.spot_prices import ingest_rows
 from quarry.sources.price_log import read_store
 
@@ -80,3 +80,11 @@ def test_encoded_rows_are_dealt_evenly(spark, monkeypatch, sf001):
     monkeypatch.setattr(regression, "PART_ROWS", 1000)
     after = regression.tree_regressor(spark, sf001).first()
     assert after[:2] == before[:2] and abs(after.rmse - before.rmse) < 0.01 * before.rmse
+
+
+def test_shingles_are_counted_on_any_alphabet(spark):
+    # Texts made up for the test: short ones, repeats, and more kinds of characters than fit nine to a number.
+    texts = ["", "a", "abcdefgh", "abcabcabcabc" * 9, "".join(chr(0x1F300 + i * i % 700) for i in range(3000)) * 2]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")
+    got = {(r.path, r.k): r.n_shingles for r in library.shingle_counts(rows).collect()}
+    assert got == {(str(i), k): len({t[at: at + k] for at in range(len(t))}) for i, t in enumerate(texts) for k in (5, 9)}
