@@ -88,3 +88,19 @@ def test_shingles_are_counted_on_any_alphabet(spark):
     rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")
     got = {(r.path, r.k): r.n_shingles for r in library.shingle_counts(rows).collect()}
     assert got == {(str(i), k): len({t[at: at + k] for at in range(len(t))}) for i, t in enumerate(texts) for k in (5, 9)}
+
+
+def test_documents_are_dealt_evenly_for_training(spark, monkeypatch, sf001):
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    seen = []
+
+    class Watched(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            seen.append((dataset.columns, max(len(part) for part in dataset.select("doc_id").rdd.glom().collect())))
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(documents, "PART_DOCS", 100)
+    found = documents._language(spark, sf001, Watched(maxDepth=2, seed=1))
+    assert found.count() == documents.language_docs(spark, sf001).count()
+    assert "tokens" not in seen[0][0] and seen[0][1] <= 200
