@@ -122,8 +122,12 @@ def active_users(spark: SparkSession, source: str, schema: T.StructType, work: s
 
 
 def enrich_views(spark: SparkSession, source: str, schema: T.StructType, work: str, people: DataFrame) -> DataFrame:
-    """Stream-static join attaching member name and age to each view (unknown users dropped)."""
-    members = people.select(F.col("person_id").alias("user_id"), "name", "age")
+    """Stream-static join attaching member name and age to each view (unknown users dropped).
+
+    Members are dealt by id in every micro-batch.  Without the hint Spark would send the whole table, which compresses well, through
+    the driver to every task.
+    """
+    members = people.select(F.col("person_id").alias("user_id"), "name", "age").hint("merge")
     joined = file_stream(spark, source, schema).join(members, "user_id")
     out = run_to_folder(joined, work, "append")
     cols = ["viewed_at", "url", "status", "zip_code", "user_id", "variant", "load_ms", "name", "age"]

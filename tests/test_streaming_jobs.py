@@ -150,3 +150,12 @@ def test_statement_runs_on_each_batch_alone(spark):
     got = jobs.batch_sql(spark, folder, schema, scratch_path(spark, "batch-sql")).collect()
     first, second = sorted({r.batch_id for r in got})
     assert {(r.batch_id, r.source, r.n_lines, r.n_tokens) for r in got} == {(first, "a", 2, 3), (first, "b", 1, 1), (second, "a", 1, 1)}
+
+
+def test_members_are_not_sent_whole_to_every_task(spark, monkeypatch, tmp_path, sf001):
+    streams = []
+    monkeypatch.setattr(jobs, "run_to_folder", lambda stream, work, mode: streams.append(stream) or f"{sf001}/missing")
+    monkeypatch.setattr(jobs, "batches", lambda spark, out: spark.createDataFrame([], streams[0].schema))
+    views, people = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("page_views", "people"))
+    jobs.enrich_views(spark, str(tmp_path), views.schema, str(tmp_path), people)
+    assert "strategy=merge" in streams[0]._jdf.queryExecution().analyzed().toString()
