@@ -90,3 +90,11 @@ def test_no_points(spark, tables):
     folder = tables(embeddings=pa.Table.from_pylist([{"vec_id": 1, "embedding": [0.0, 1.0], "label": None}], schema))
     assert neighbours.centroid_neighbours(spark, folder).collect() == []
     assert [tuple(r) for r in neighbours.near_duplicate_points(spark, folder).collect()] == [(1, 0, None, None)]
+
+
+def test_small_cells_share_blocks():
+    rng = np.random.default_rng(5)
+    held = [(cell, 1.0, 10) for cell in range(999)] + [(999, 1.0, 5000)]
+    blocks = nb._blocks(held, rng.normal(size=(1000, 4)), 2048)
+    assert len(blocks) == 3 + 5  # the large cell in three parts, the small ones in five blocks
+    assert sorted(piece for block in blocks for piece in block) == [(c, 0, 1) for c in range(999)] + [(999, part, 3) for part in range(3)]
