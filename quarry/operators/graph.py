@@ -19,6 +19,8 @@ from quarry.session import cut_lineage, keep_round, stage_table
 
 #: Ids in one list when members of two groups are paired.
 LIST_IDS = 256
+#: Targets of a vertex in one list.
+LIST_TARGETS = 4096
 #: Edges in one block (there are a few blocks at least), and the paths and sources counted at a time.
 BLOCK_EDGES, LEAST_BLOCKS, MOST_PATHS, MOST_SOURCES = 1 << 21, 6, 1 << 21, 1 << 15
 
@@ -36,6 +38,13 @@ def with_out_degree(edges: DataFrame) -> DataFrame:
     return edges.join(deg, "src")
 
 
+def _target_lists(edges: DataFrame) -> DataFrame:
+    """``src, outdeg, targets``: the edges of a vertex in sorted lists of about ``LIST_TARGETS``, which take a fraction of the room of
+    single edges wherever they are shuffled."""
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("outdeg") / LIST_TARGETS))
+    return with_out_degree(edges).groupBy("src", "outdeg", part.alias("_part")).agg(F.array_sort(F.collect_list("dst")).alias("targets")).drop("_part")
+
+
 def classic_pagerank(edges: DataFrame, iters: int = 10) -> DataFrame:
     """Un-normalized PageRank where only vertices receiving rank keep one (others drop out)."""
     links = cut_lineage(with_out_degree(edges).repartition("src"))
@@ -50,20 +59,17 @@ def classic_pagerank(edges: DataFrame, iters: int = 10) -> DataFrame:
 def pagerank_to_tolerance(edges: DataFrame, tol: float = 0.001, max_iter: int = 1000) -> DataFrame:
     """PageRank keeping every vertex: rank = 0.15 + 0.85 * sum of in-contributions, from 1.0,
     until no rank changes by more than ``tol``."""
-    links = cut_lineage(with_out_degree(edges))
-    verts = cut_lineage(vertices_of(edges))
-    ranks = cut_lineage(verts.withColumn("rank", F.lit(1.0)))
+    links = cut_lineage(_target_lists(edges))
+    ranks = cut_lineage(vertices_of(edges).withColumn("rank", F.lit(1.0)))
     for i in range(1, max_iter + 1):
-        contrib = links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") / F.col("outdeg")).alias("c"))
-        new = verts.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", (0.15 + 0.85 * F.coalesce("c", F.lit(0.0))).alias("rank"))
-        new = keep_round(new, i)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new
+        given = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
+            F.explode("targets").alias("id"), (F.col("rank") / F.col("outdeg")).alias("share"))
+        new = 0.15 + 0.85 * F.coalesce("c", F.lit(0.0))
+        ranks = keep_round(ranks.join(given.groupBy("id").agg(F.sum("share").alias("c")), "id", "left").select(
+            "id", new.alias("rank"), F.abs(new - F.col("rank")).alias("moved")), i)
+        delta = ranks.agg(F.max("moved")).first()[0]
         if delta is None or delta <= tol:
-            return ranks
+            return ranks.select("id", "rank")
     raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
 
 

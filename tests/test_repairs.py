@@ -104,3 +104,12 @@ def test_documents_are_dealt_evenly_for_training(spark, monkeypatch, sf001):
     found = documents._language(spark, sf001, Watched(maxDepth=2, seed=1))
     assert found.count() == documents.language_docs(spark, sf001).count()
     assert "tokens" not in seen[0][0] and seen[0][1] <= 200
+
+
+def test_targets_travel_in_short_lists(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LIST_TARGETS", 20)
+    edges = spark.range(1000).select((F.col("id") % 3).alias("src"), (F.col("id") + 7).alias("dst"))
+    lists = graph._target_lists(edges).collect()
+    assert sorted((r.src, t) for r in lists for t in r.targets) == sorted((r.src, r.dst) for r in edges.collect())
+    assert {r.src: r.outdeg for r in lists} == {0: 334, 1: 333, 2: 333}
+    assert max(len(r.targets) for r in lists) <= 60
