@@ -71,22 +71,11 @@ def pcy_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_sequences(spark: SparkSession, folder: str, max_items: int = 5) -> DataFrame:
     """Frequent ordered sequences of baskets per customer (at most 5 items in total)."""
-    from pyspark.ml.fpm import PrefixSpan
-
     b = baskets(spark, folder)
-    n_customers = b.select("customer_id").distinct().count()
-    s = pt.min_count(n_customers, SUPPORT)
-    nonempty = b.where(F.size("items") > 0)
-    seqs = nonempty.groupBy("customer_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("placed_at", "basket_id", "items"))),
-                    lambda x: x["items"]).alias("sequence"))
-    all_customers = b.select("customer_id").distinct().join(seqs, "customer_id", "left").select(
-        F.coalesce("sequence", F.array().cast("array<array<bigint>>")).alias("sequence"))
-    ps = PrefixSpan(minSupport=(s - 0.5) / n_customers, maxPatternLength=max_items, sequenceCol="sequence",
-                    maxLocalProjDBSize=32000000)
-    pats = ps.findFrequentSequentialPatterns(all_customers)
-    return pats.select(F.transform("sequence", lambda x: F.array_sort(x)).alias("sequence"),
-                       F.col("freq").alias("n_customers"))
+    s = pt.min_count(b.select("customer_id").distinct().count(), SUPPORT)
+    sequences = b.where(F.col("customer_id").isNotNull() & (F.size("items") > 0)).groupBy("customer_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("placed_at", "basket_id", "items"))), lambda x: x["items"]).alias("sequence"))
+    return pt.frequent_sequences(sequences, s, max_items)
 
 
 def monthly_item_sets(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.operators import patterns
 from quarry.plans import music, points, shop, social
 
 T0 = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
@@ -62,6 +63,17 @@ def test_frequent_sequences_brute_force(spark, tables):
     assert {k: v for k, v in got.items() if len(k) <= 3} == want
 
 
+def test_sequences_are_counted_over_all_blocks_and_parts(spark, monkeypatch):
+    for name, value in (("BLOCK_CUSTOMERS", 4), ("PART_PATTERNS", 3), ("LEAST_TASKS", 1)):
+        monkeypatch.setattr(patterns, name, value)
+    bought = [[[1, 2], [k % 3 + 1], [2, 3]][: k % 4] for k in range(24)]
+    got = patterns.frequent_sequences(spark.createDataFrame([(b,) for b in bought], "sequence array<array<bigint>>"), 5, 3).collect()
+    bags = [c for n in (1, 2, 3) for c in itertools.combinations([1, 2, 3], n)]
+    longer = (p for n in (1, 2, 3) for p in itertools.product(bags, repeat=n) if sum(map(len, p)) <= 3)
+    counts = {p: sum(_contains([set(x) for x in b], p) for b in bought) for p in longer}
+    assert sorted((tuple(map(tuple, r.sequence)), r.n_customers) for r in got) == sorted((p, n) for p, n in counts.items() if n >= 5)
+
+
 def test_implicit_model_ranks_played_pairs_higher(spark, sf001):
     from pyspark.ml.recommendation import ALS
 
