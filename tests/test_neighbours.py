@@ -98,3 +98,9 @@ def test_small_cells_share_blocks():
     blocks = nb._blocks(held, rng.normal(size=(1000, 4)), 2048)
     assert len(blocks) == 3 + 5  # the large cell in three parts, the small ones in five blocks
     assert sorted(piece for block in blocks for piece in block) == [(c, 0, 1) for c in range(999)] + [(999, part, 3) for part in range(3)]
+
+
+def test_far_pairs_need_a_common_mark(spark):
+    rows = [(1, [0.0, 0.0], [1.0, 5.0]), (2, [0.1, 0.0], [2.0, 6.0]), (3, [1.0, 0.0], [3.0, 5.0]), (4, [0.0, 0.0], [1.0, 5.0]), (4, [0.0, 0.0], [1.0, 5.0])]
+    found = nb.near_pairs(spark.createDataFrame(rows, "vec_id long, x array<double>, marks array<double>"), 2, 1.5, 0.5).collect()
+    assert sorted((r.vec_a, r.vec_b, round(r.distance, 6)) for r in found) == [(1, 2, 0.1), (1, 3, 1.0), (1, 4, 0.0), (2, 4, 0.1), (3, 4, 1.0)]
