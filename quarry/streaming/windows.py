error_rate_by_zip: add up windows by running totals

Symptom: On large tables error_rate_by_zip filled the memory of its tasks and wrote to disk while it summed the windows.
Evidence: Each bucket of views was copied into all 15 windows that hold it, and every task kept a sum for each copy: on 1,005,001 views 13.0 M rows were shuffled, and one task held up to 306 MB.
Fix: A bucket now adds its values at its first window and takes them back after its last one, and running totals give the windows. Totals start anew every 4096 windows, so a very common zip code is shared out.
Effect: at 1 GB of input CPU 1465 -> 1342 s, shuffle 2.38 -> 1.21 GB, spill 1.11 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 940 -> 134 MB; at 6 GB of input CPU 8391 -> 7386 s, shuffle 12.74 -> 7.15 GB, spill 5.98 -> 0.23 GB, read 19.73 -> 19.73 GB, longest task 95 -> 20 s, peak JVM execution memory of a task 2953 -> 638 MB; with hot keys, at 1 GB of input CPU 1325 -> 1212 s, shuffle 2.40 -> 1.23 GB, spill 1.11 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 940 -> 134 MB.

@@ -9,9 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import spread
+
+#: Windows that running totals go through before they start anew.
+STRETCH = 4096
+
 
 def bucket_seconds(size: int, slide: int) -> int:
     return math.gcd(size, slide)
@@ -33,8 +38,25 @@ def window_starts(bucket: Column, size: int, slide: int) -> Column:
 
 
 def roll_up(buckets: DataFrame, bucket_col: str, keys: list[str], sums: list[str], size: int, slide: int) -> DataFrame:
-    """Window totals from bucket totals: ``window_start``, ``window_end`` and the summed columns."""
-    exploded = buckets.select(F.explode(window_starts(F.col(bucket_col), size, slide)).alias("_w"), *keys, *sums)
-    g = exploded.groupBy("_w", *keys).agg(*[F.sum(c).alias(c) for c in sums])
-    return g.select(F.timestamp_seconds("_w").alias("window_start"), F.timestamp_seconds(F.col("_w") + size).alias("window_end"),
+    """Window totals from bucket totals: ``window_start``, ``window_end`` and the summed columns, which hold whole numbers.
+
+    A bucket adds its values at its first window and takes them back after its last one, so that running totals give every window
+    without a copy of the bucket in each.  They start anew every ``STRETCH`` windows, so a very common key is shared out too.
+    """
+    stretch = STRETCH * slide
+    starts = window_starts(F.col(bucket_col), size, slide)
+    held = buckets.select(*keys, *sums, F.array_min(starts).alias("_first"), F.array_max(starts).alias("_last"))
+    stretches = F.sequence(F.floor(F.col("_first") / stretch), F.floor(F.col("_last") / stretch))
+    held = spread(held.select("*", F.explode(stretches).alias("_stretch")), *keys, "_stretch")
+
+    begin = F.greatest("_first", F.col("_stretch") * stretch)
+    end = F.least(F.col("_last") + slide, (F.col("_stretch") + 1) * stretch)
+    change = lambda at, sign: F.struct(at.alias("_at"), F.lit(sign).alias("_held"), *[(F.col(c) * sign).alias(c) for c in sums])
+    changes = held.select(*keys, "_stretch", F.explode(F.array(change(begin, 1), change(end, -1))).alias("_c")).select(*keys, "_stretch", "_c.*")
+    so_far = Window.partitionBy(*keys, "_stretch").orderBy("_at")
+    totals = changes.select(*keys, "_at", F.lead("_at").over(so_far).alias("_next"), *[F.sum(c).over(so_far).alias(c) for c in ["_held", *sums]])
+    # Of several changes at one time, the last has the total of all.
+    w = totals.where((F.col("_held") > 0) & (F.col("_next") > F.col("_at"))).select(
+        F.explode(F.sequence("_at", F.col("_next") - slide, F.lit(slide).cast("long"))).alias("_w"), *keys, *sums)
+    return w.select(F.timestamp_seconds("_w").alias("window_start"), F.timestamp_seconds(F.col("_w") + size).alias("window_end"),
                     *keys, *sums)

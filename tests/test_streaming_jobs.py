@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
-from quarry.streaming import jobs, visits
+from quarry.streaming import jobs, visits, windows
 
 
 def _as_files(spark, df, n):
@@ -56,6 +56,24 @@ def test_error_rate_and_active_users(spark, views):
     assert _rows(users, ["window_start", "n_users", "n_views"]) == _rows(want_u.select(F.col("w.start").alias("s"), "u", "n"), ["s", "u", "n"])
 
 
+@pytest.mark.parametrize("size,slide", [(30, 2), (15, 2), (10, 10)])
+def test_windows_are_summed_without_a_copy_of_each_bucket(spark, monkeypatch, size, slide):
+    monkeypatch.setattr(windows, "STRETCH", 5, raising=False)  # so that windows reach over several stretches
+    step = windows.bucket_seconds(size, slide)
+    rows = [(at * step, key, at % 3, at % 2) for key in (None, 1, 2) for at in range(-20, 150) if at * at % 7 < 3 and not 40 < at < 80]
+    frame = spark.createDataFrame([*rows, (None, 1, 5, 5)], "bucket long, key int, n long, errors long")
+    got = windows.roll_up(frame, "bucket", ["key"], ["n", "errors"], size, slide)
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+    want = {}
+    for at, key, n, errors in rows:
+        for start in range(at // slide * slide, at - size, -slide):
+            before = want.get((start, key), (0, 0))
+            want[start, key] = (before[0] + n, before[1] + errors)
+    found = got.select(F.unix_seconds("window_start").alias("start"), F.unix_seconds("window_end").alias("end"), "key", "n", "errors").collect()
+    assert len(found) == len(want) and {(r.start, r.key): (r.n, r.errors) for r in found} == want
+    assert all(r.end - r.start == size for r in found)
+
+
 def test_sessions_split_on_ten_seconds(spark, views):
     src = _as_files(spark, views, 2)
     got = jobs.view_sessions(spark, src, views.schema, scratch_path(spark, "s"))
