@@ -14,6 +14,8 @@ from quarry.session import stage_table
 
 #: Most customers in one block, most patterns in one part, and tasks (a block with a part each) that the work is dealt to at least.
 BLOCK_CUSTOMERS, PART_PATTERNS, LEAST_TASKS = 50_000, 50_000, 24
+#: Customers from which on a block of their own is worth its counts; with fewer, the patterns are dealt out instead.
+LEAST_CUSTOMERS = 10_000
 
 
 def canonical_baskets(baskets: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def frequent_sequences(customers: DataFrame, s: int, max_items: int) -> DataFram
     Patterns grow by one item per round.  Customers are dealt to blocks of bounded size; each block counts the longer patterns
     among its own customers and the counts are summed, so a very common item is shared out like any other.
     """
-    blocks = max(1, -(-customers.count() // BLOCK_CUSTOMERS))
+    n = customers.count()
+    blocks = max(1, -(-n // BLOCK_CUSTOMERS), min(LEAST_TASKS, n // LEAST_CUSTOMERS))
     dealt = stage_table(customers.select("sequence", F.floor(F.rand(1) * blocks).cast("int").alias("block")), "purchases")
     single = dealt.select(F.explode(F.array_distinct(F.flatten("sequence"))).alias("item")).groupBy("item").agg(
         F.count(F.lit(1)).alias("n_customers")).where(F.col("n_customers") >= s)
@@ -105,15 +108,17 @@ def frequent_sequences(customers: DataFrame, s: int, max_items: int) -> DataFram
     level = stage_table(level.withColumn("id", F.monotonically_increasing_id()), "patterns")
     # Few, however many customers there are: an item needs the stated share of them.
     items = np.array(sorted(r.sequence[0][0] for r in level.select("sequence").collect()), dtype=np.int64)
+    frequent = F.transform("sequence", lambda bag: F.filter(bag, lambda item: item.isin(items.tolist())))
+    dealt = dealt.select(F.filter(frequent, lambda bag: F.size(bag) > 0).alias("sequence"), "block")
     out = level
-    for _ in range(1, max_items):
+    for length in range(1, max_items):
         size = level.count()
         if not size:
             break
         parts = max(-(-size // PART_PATTERNS), -(-LEAST_TASKS // blocks))
         patterns = level.select("id", "parent", "sequence", F.pmod(F.xxhash64("parent"), F.lit(parts)).cast("int").alias("part"),
                                 F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-        bought = dealt.select("sequence", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+        bought = dealt.where(F.size(F.flatten("sequence")) > length).select("sequence", "block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
         found = spread(patterns, "block", "part").groupBy("block", "part").cogroup(spread(bought, "block", "part").groupBy("block", "part")).applyInArrow(
             lambda known, held: _count_longer(known, held, items), "id bigint, item bigint, opens boolean, n bigint")
         longer = found.groupBy("id", "item", "opens").agg(F.sum("n").alias("n")).where(F.col("n") >= s)

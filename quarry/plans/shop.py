@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import patterns as pt
 from quarry.operators.relational import with_scalars
+from quarry.session import stage_table
 from quarry.sources.files import utc_date
 from quarry.sources.tables import table
 
@@ -71,11 +72,11 @@ def pcy_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_sequences(spark: SparkSession, folder: str, max_items: int = 5) -> DataFrame:
     """Frequent ordered sequences of baskets per customer (at most 5 items in total)."""
-    b = baskets(spark, folder)
-    s = pt.min_count(b.select("customer_id").distinct().count(), SUPPORT)
-    sequences = b.where(F.col("customer_id").isNotNull() & (F.size("items") > 0)).groupBy("customer_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("placed_at", "basket_id", "items"))), lambda x: x["items"]).alias("sequence"))
-    return pt.frequent_sequences(sequences, s, max_items)
+    filled = F.when(F.col("customer_id").isNotNull() & (F.size("items") > 0), F.struct("placed_at", "basket_id", "items"))
+    customers = stage_table(baskets(spark, folder).groupBy("customer_id").agg(
+        F.transform(F.array_sort(F.collect_list(filled)), lambda x: x["items"]).alias("sequence")), "customers")
+    s = pt.min_count(customers.count(), SUPPORT)
+    return pt.frequent_sequences(customers.where(F.size("sequence") > 0), s, max_items)
 
 
 def monthly_item_sets(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import patterns
+from quarry.operators.relational import spread
 from quarry.plans import music, points, shop, social
 
 T0 = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
@@ -74,6 +75,22 @@ def test_sequences_are_counted_over_all_blocks_and_parts(spark, monkeypatch):
     assert sorted((tuple(map(tuple, r.sequence)), r.n_customers) for r in got) == sorted((p, n) for p, n in counts.items() if n >= 5)
 
 
+def test_rounds_get_only_customers_and_items_that_can_matter(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(patterns, "spread", lambda df, *keys: dealt.append(df) or spread(df, *keys))
+    monkeypatch.setattr(patterns, "LEAST_TASKS", 1)
+    bought = [[[1, 2]]] * 4 + [[[2], [7]], [[1], [8, 9]], [[9]], [[2]]]
+    got = patterns.frequent_sequences(spark.createDataFrame([(b,) for b in bought], "sequence array<array<bigint>>"), 3, 3).collect()
+    assert sorted((r.sequence, r.n_customers) for r in got) == [([[1]], 5), ([[1, 2]], 4), ([[2]], 6)]
+    assert [[r.sequence for r in df.collect()] for df in dealt[1::2]] == [[[[1, 2]]] * 4, []]
+
+
+def test_customers_without_items_count_towards_the_support(spark, tables):
+    rows = [{"basket_id": k, "customer_id": k, "placed_at": T0, "items": [1] if k < 3 else [2] if k == 3 else []} for k in range(150)]
+    got = shop.frequent_sequences(spark, tables(baskets=rows)).collect()
+    assert [(r.sequence, r.n_customers) for r in got] == [([[1]], 3)]
+
+
 def test_implicit_model_ranks_played_pairs_higher(spark, sf001):
     from pyspark.ml.recommendation import ALS
 
